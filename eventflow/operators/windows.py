@@ -59,3 +59,31 @@ def running_sum(df: DataFrame, *, key: str, time: str, order: Sequence[str], val
             .withColumn(total_name, F.sum("_v").over(w))
             .where(F.col("_row") == 1)
             .select(*[F.col("_l")[c].alias(c) for c in cols], total_name))
+
+
+def prior_max(df: DataFrame, *, group: str, order: str, value: str, name: str,
+              chunk: int = 1 << 20) -> DataFrame:
+    """Each row with the largest ``value`` among rows of its ``group`` that
+    have a smaller ``order`` (null for the first row of a group).
+
+    The order axis is cut into chunks of ``chunk`` values: per-(group, chunk)
+    maxima are a small partial aggregate, a window over them carries the
+    maximum of earlier chunks into each chunk's own sorted window.  ``order``
+    must be unique within a group (deduplicate first).
+    """
+    cols = df.columns
+    c = F.floor(F.col(order) / F.lit(chunk))
+    row_type = df.select(F.struct(*cols).alias("r")).schema["r"].dataType
+    maxima = df.groupBy(F.col(group).alias("_g"), c.alias("_c")).agg(F.max(value).alias("_m"))
+    before = Window.partitionBy("_g").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (maxima.withColumn("_v", F.max("_m").over(before)).where(F.col("_v").isNotNull())
+             .select("_g", "_c", F.lit(0).alias("_row"), F.lit(None).cast("bigint").alias("_o"), "_v",
+                     F.lit(None).cast(row_type).alias("_l")))
+    rows = df.select(F.col(group).alias("_g"), c.alias("_c"), F.lit(1).alias("_row"),
+                     F.col(order).cast("bigint").alias("_o"), F.col(value).alias("_v"),
+                     F.struct(*cols).alias("_l"))
+    w = Window.partitionBy("_g", "_c").orderBy("_row", "_o").rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.unionByName(carry.select(*rows.columns))
+            .withColumn(name, F.max("_v").over(w))
+            .where(F.col("_row") == 1)
+            .select(*[F.col("_l")[x].alias(x) for x in cols], name))

@@ -33,11 +33,9 @@ def _norm(v):
         return pd.Timestamp(v).tz_convert("UTC").tz_localize(None)
     if hasattr(v, "year") and hasattr(v, "hour"):
         return pd.Timestamp(v)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
