@@ -1,0 +1,64 @@
+"""Image thumbnails through the JDK's image codecs, as a JVM-side UDF.
+
+The UDF's Java source ships with the package.  ``register_thumbnail`` builds
+it once into a jar in the session's shared folder (or uses a jar given by
+the caller), adds the jar to the session, which also ships it to the
+executors, and registers the function ``eventflow_thumbnail``.
+"""
+
+from __future__ import annotations
+
+import glob
+import os
+import shutil
+import subprocess
+import tempfile
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from eventflow.session import workspace
+
+UDF_NAME = "eventflow_thumbnail"
+CLASS_NAME = "eventflow.Thumbnail"
+THUMBNAIL_SIZE = 100
+_SOURCE = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "jvm", "Thumbnail.java")
+
+
+def _spark_jars() -> str:
+    import pyspark
+    return os.path.join(os.path.dirname(pyspark.__file__), "jars", "*")
+
+
+def build_thumbnail_jar(target_dir: str) -> str:
+    """Compile the UDF with the JDK's ``javac`` and package it as a jar."""
+    javac, jar = shutil.which("javac"), shutil.which("jar")
+    if not javac or not jar:
+        raise RuntimeError("building the thumbnail UDF needs a JDK (javac and jar) on the driver")
+    build = tempfile.mkdtemp(prefix="eventflow-jvm-")
+    classes = os.path.join(build, "classes")
+    subprocess.run([javac, "-cp", _spark_jars(), "-d", classes, _SOURCE], check=True,
+                   capture_output=True, timeout=300)
+    os.makedirs(target_dir, exist_ok=True)
+    out = os.path.join(target_dir, "eventflow-thumbnail.jar")
+    subprocess.run([jar, "cf", out, "-C", classes, "eventflow"], check=True, capture_output=True, timeout=120)
+    return out
+
+
+def register_thumbnail(spark: SparkSession, jar_path: str | None = None) -> None:
+    """Make ``eventflow_thumbnail(binary) -> binary`` available in the session."""
+    if spark.conf.get("spark.eventflow.thumbnailRegistered", "false") == "true":
+        return
+    if jar_path is None:
+        folder = workspace(spark, "jvm")
+        local = folder[len("file:"):] if folder.startswith("file:") else folder
+        jar_path = build_thumbnail_jar(local)
+    spark.sql(f"ADD JAR {jar_path}")
+    spark.udf.registerJavaFunction(UDF_NAME, CLASS_NAME, "binary")
+    spark.conf.set("spark.eventflow.thumbnailRegistered", "true")
+
+
+def thumbnail(content: str | Column) -> Column:
+    """A 100 x 100 JPEG of the image bytes, null when they do not decode."""
+    c = F.col(content) if isinstance(content, str) else content
+    return F.call_function(UDF_NAME, c)

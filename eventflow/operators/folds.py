@@ -95,6 +95,16 @@ def reset_fold_history(df: DataFrame, *, key: str, resets: str, amount: str,
             .select(*[F.col("_l")[c].alias(c) for c in cols], state.alias(state_name)))
 
 
+def reset_step(state: int, resets: np.ndarray, amounts: np.ndarray) -> int:
+    """Apply ordered updates to ``state``: a replacing update sets the state to
+    its amount, any other adds its amount."""
+    where = np.flatnonzero(resets)
+    if len(where):
+        last = where[-1]
+        return int(amounts[last] + amounts[last + 1:].sum())
+    return int(state + amounts.sum())
+
+
 def fold_by_key(df: DataFrame, *, key: str, order: Sequence[str], init,
                 step: Callable[[object, pd.DataFrame], object],
                 output_schema: str,

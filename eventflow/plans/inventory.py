@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.operators.folds import fold_by_key, reset_fold, reset_fold_history
+from eventflow.operators.folds import fold_by_key, reset_fold, reset_fold_history, reset_step
 from eventflow.sources.topics import read_topic
 
 # Valid update actions.
@@ -71,12 +71,7 @@ def inventory_step(state: int, rows: pd.DataFrame) -> int:
     """The inventory update rule as a user fold over an ordered slice of rows."""
     action = rows["action"].to_numpy()
     delta = rows["delta"].to_numpy(dtype="int64")
-    signed = np.where(action == DECREMENT, -delta, delta)
-    resets = np.flatnonzero(action == REPLACE)
-    if len(resets):
-        last = resets[-1]
-        return int(delta[last] + signed[last + 1:].sum())
-    return int(state + signed.sum())
+    return reset_step(state, action == REPLACE, np.where(action == DECREMENT, -delta, delta))
 
 
 def fold_inventory_by_key(spark: SparkSession, root: str) -> DataFrame:

@@ -347,3 +347,34 @@ SELECT topic, "partition", count(*)::BIGINT AS records,
        min("offset") AS first_offset, max("offset") AS last_offset,
        min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
 FROM topic_records GROUP BY topic, "partition\""""
+
+
+def partition_scan(spark: SparkSession, root: str, index: int = 0) -> DataFrame:
+    """Publish the partitioned topic into 4 output partitions, then consume
+    only the assigned partition ``index`` (its folder alone is read)."""
+    from eventflow.session import workspace
+    from eventflow.sinks.topics import publish_partitioned
+    out = f"{workspace(spark, 'partitioned')}/topic"
+    placed = partition_by_expression(spark, root).select(
+        "value", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+        F.col("target_partition").alias("partition"))
+    publish_partitioned(placed, out, partition_column="partition", partitions=PARTITION_COUNT)
+    assigned = spark.read.parquet(out).where(F.col("partition") == F.lit(index))
+    return assigned.select("value", F.col("partition").cast("int").alias("partition"),
+                           "source_partition", "source_offset")
+
+
+PARTITION_SCAN_SQL = f"""
+SELECT decode(value) AS value, 0 AS "partition", "partition" AS source_partition, "offset" AS source_offset
+FROM {_distinct('partitioned')} WHERE value IS NOT NULL AND abs(length(decode(value)) - 1) % 4 = 0"""
+
+FLATTEN_BATCHES_SQL = f"""
+SELECT "partition", "offset", ((row_number() OVER (PARTITION BY "partition" ORDER BY "offset") - 1) % 5)::INT
+       AS position, decode(value) AS text
+FROM {_distinct('words-in')}"""
+
+TOPIC_SCAN_RESUME_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", "key", value, headers
+FROM topic_records WHERE topic = 'numbers'"""
+
+FILE_LINES_SCAN_SQL = 'SELECT text AS line FROM (SELECT DISTINCT "partition", "offset", text FROM sentences) WHERE text IS NOT NULL'

@@ -15,6 +15,7 @@ CASES = [
     (records.decode_dead_letter, records.DECODE_DEAD_LETTER_SQL),
     (records.process_dead_letter, records.PROCESS_DEAD_LETTER_SQL),
     (records.stream_metrics, records.STREAM_METRICS_SQL),
+    (records.partition_scan, records.PARTITION_SCAN_SQL),
 ]
 
 
