@@ -44,15 +44,20 @@ def ordered_concat(df: DataFrame, *, key: str, value: str, partition: str = "par
 
     Two levels keep each sort bounded: first within chunks of
     ``chunk_offsets`` consecutive offsets of one partition, then the chunk
-    texts of a key in chunk order.  Null values must be removed beforehand.
+    texts of a key in chunk order.  The chunk level collects a set of
+    (offset, value), which also drops repeated copies of a record without a
+    shuffle of its own.  Null values must be removed beforehand.
     """
     chunk = F.floor(F.col(offset) / F.lit(chunk_offsets)).alias("_chunk")
     pieces = (df.groupBy(key, partition, chunk)
-              .agg(F.expr(f"listagg(`{value}`, '') WITHIN GROUP (ORDER BY `{offset}`)").alias("_text"),
-                   F.count(F.lit(1)).alias("_n")))
+              .agg(F.array_sort(F.collect_set(F.struct(F.col(offset).alias("o"), F.col(value).alias("v"))))
+                   .alias("_items"))
+              .select(key, partition, "_chunk",
+                      F.array_join(F.transform("_items", lambda x: x["v"]), "").alias("_text"),
+                      F.size("_items").alias("_n")))
     return (pieces.groupBy(key)
             .agg(F.expr(f"listagg(_text, '') WITHIN GROUP (ORDER BY `{partition}`, _chunk)").alias(text_name),
-                 F.sum("_n").alias(count_name)))
+                 F.sum("_n").cast("bigint").alias(count_name)))
 
 
 def top_k(df: DataFrame, *, k: int, order: Sequence, rank_name: str = "rank") -> DataFrame:

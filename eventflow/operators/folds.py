@@ -24,22 +24,27 @@ DEFAULT_CHUNK_OFFSETS = 1 << 20
 
 def reset_fold(df: DataFrame, *, key: str, resets: str, amount: str,
                order: Sequence[str] = ("partition", "offset"),
-               state_name: str = "count") -> DataFrame:
+               state_name: str = "count", copies_of: Sequence[str] | None = None) -> DataFrame:
     """Final state per key of the fold ``state = amount if resets else state + amount``
     applied in ``order`` from 0.
 
     Two aggregations: the last replacing update per key, then the sum of the
     amounts after it.  The first result has one row per key and reaches the
     second pass by a size-checked broadcast, so the update rows are never
-    shuffled by key.
+    shuffled by key.  With ``copies_of`` (the record id columns), ``df`` may
+    hold repeated copies of a record: the last replacement does not depend on
+    copies, so only the updates after it are deduplicated.
     """
     pos = F.struct(*[F.col(c) for c in order])
     last = (df.groupBy(key)
             .agg(F.max_by(F.struct(pos.alias("p"), F.col(amount).alias("a")),
                           F.when(F.col(resets), pos)).alias("_last")))
-    joined = current_join(df.select(key, *order, resets, amount), last, on=key, how="inner")
-    after = (joined.where(F.col("_last").isNull() | (pos > F.col("_last.p")))
-             .groupBy(key).agg(F.sum(F.col(amount).cast("bigint")).alias("_after")))
+    cols = list(dict.fromkeys([key, *order, *(copies_of or ()), resets, amount]))
+    joined = current_join(df.select(*cols), last, on=key, how="inner")
+    tail = joined.where(F.col("_last").isNull() | (pos > F.col("_last.p")))
+    if copies_of:
+        tail = tail.dropDuplicates(list(copies_of))
+    after = tail.groupBy(key).agg(F.sum(F.col(amount).cast("bigint")).alias("_after"))
     return (last.join(after, on=key, how="left")
             .select(key, (F.coalesce(F.col("_last.a").cast("bigint"), F.lit(0))
                           + F.coalesce(F.col("_after"), F.lit(0))).alias(state_name)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators.aggregates import ordered_concat, top_k
-from eventflow.sources.topics import read_topic
+from eventflow.sources.topics import read_table
 
 # A board id that never occurs, looked up to show the not-found answer.
 ABSENT_BOARD = "00000000-0000-0000-0000-000000000000"
@@ -22,7 +22,9 @@ def snapshots(events: DataFrame) -> DataFrame:
 
 def board_event_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot text of every board."""
-    return snapshots(read_topic(spark, root, "board_events", columns=["board_uuid", "event_type"]))
+    # Copies of a record are dropped inside the ordered concatenation.
+    events = read_table(spark, root, "board_events").select("partition", "offset", "board_uuid", "event_type")
+    return snapshots(events)
 
 
 def lookup_snapshots(table: DataFrame, requested: DataFrame) -> DataFrame:

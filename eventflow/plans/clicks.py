@@ -41,7 +41,7 @@ def region_or_unknown(matched: str = "matched", region: str = "region"):
 def clicks_with_region_asof(clicks: DataFrame, regions: DataFrame) -> DataFrame:
     """Each distinct click with its user's region as of the click, or UNKNOWN."""
     joined = asof_join(clicks.where(F.col("user").isNotNull()), regions.where(F.col("user").isNotNull()),
-                       by="user", left_time="ts", right_time="ts", values=["region"])
+                       by="user", left_time="ts", right_time="ts", values=["region"], keep_null_keys=False)
     return joined.select(*CLICK_COLUMNS, region_or_unknown().alias("region"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators.folds import fold_by_key, reset_fold, reset_fold_history, reset_step
-from eventflow.sources.topics import read_topic
+from eventflow.sources.topics import distinct_records, read_table
 
 # Valid update actions.
 INCREMENT, DECREMENT, REPLACE = "INC", "DEC", "REP"
@@ -22,11 +22,13 @@ REJECT_ACTION = "unknown action"
 REJECT_DELTA = "delta missing"
 
 
-def updates(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct update records with a product code."""
-    return read_topic(spark, root, "inventory_updates",
-                      columns=["ts", "product_code", "action", "delta"]) \
+def updates(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+    """Update records with a product code; copies removed unless ``distinct``
+    is false (copies are exact, so filters may run before or after)."""
+    df = read_table(spark, root, "inventory_updates") \
+        .select("partition", "offset", "ts", "product_code", "action", "delta") \
         .where(F.col("product_code").isNotNull())
+    return distinct_records(df) if distinct else df
 
 
 def update_error():
@@ -49,15 +51,17 @@ def split_updates(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checked.where(F.col("reason").isNull()).drop("reason"), checked.where(F.col("reason").isNotNull())
 
 
-def current_counts(valid: DataFrame) -> DataFrame:
-    """product_code, count after its last valid update."""
-    return reset_fold(with_effect(valid), key="product_code", resets="_resets", amount="_amount")
+def current_counts(valid: DataFrame, with_copies: bool = False) -> DataFrame:
+    """product_code, count after its last valid update (``with_copies``: the
+    input may still hold repeated copies of a record)."""
+    return reset_fold(with_effect(valid), key="product_code", resets="_resets", amount="_amount",
+                      copies_of=["partition", "offset"] if with_copies else None)
 
 
 def inventory_count(spark: SparkSession, root: str) -> DataFrame:
     """Current stock count per product code."""
-    valid, _ = split_updates(updates(spark, root))
-    return current_counts(valid)
+    valid, _ = split_updates(updates(spark, root, distinct=False))
+    return current_counts(valid, with_copies=True)
 
 
 def inventory_changelog(spark: SparkSession, root: str) -> DataFrame:

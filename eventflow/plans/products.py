@@ -17,17 +17,19 @@ from eventflow.functions.payloads import int_id
 from eventflow.functions.times import time_of_day
 from eventflow.operators.aggregates import top_k
 from eventflow.operators.windows import window_counts
-from eventflow.sources.topics import read_topic
+from eventflow.sources.topics import distinct_records, read_table
 
 # Product ids tracked by default, and ids looked up by default.
 DEFAULT_TRACKED = (123, 124, 125)
 DEFAULT_LOOKUP = (123, 126, 1000)
 
 
-def product_views(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct records with their product id (null when it cannot be read)."""
-    df = read_topic(spark, root, "product_events", columns=["ts", "payload"])
-    return df.select("partition", "offset", "ts", int_id("payload").alias("id"))
+def product_views(spark: SparkSession, root: str, distinct: bool = True) -> DataFrame:
+    """Records with their product id (null when it cannot be read), copies
+    removed unless ``distinct`` is false."""
+    df = read_table(spark, root, "product_events").select(
+        "partition", "offset", "ts", int_id("payload").alias("id"))
+    return distinct_records(df) if distinct else df
 
 
 def tracked(views: DataFrame, ids: Sequence[int] | None) -> DataFrame:
@@ -40,16 +42,22 @@ def tracked(views: DataFrame, ids: Sequence[int] | None) -> DataFrame:
     return views.where(F.col("id").isin(*[int(i) for i in ids]))
 
 
+def tracked_views(spark: SparkSession, root: str, ids: Sequence[int] | None) -> DataFrame:
+    """Distinct views of tracked ids.  Copies are exact, so the id filter runs
+    first and only the tracked records are shuffled to drop copies."""
+    return distinct_records(tracked(product_views(spark, root, distinct=False), ids))
+
+
 def filter_tracked_products(spark: SparkSession, root: str,
                             ids: Sequence[int] | None = DEFAULT_TRACKED) -> DataFrame:
     """The distinct product views whose id is tracked."""
-    return tracked(product_views(spark, root), ids).select("partition", "offset", "ts", "id")
+    return tracked_views(spark, root, ids).select("partition", "offset", "ts", "id")
 
 
 def product_window_counts(spark: SparkSession, root: str, ids: Sequence[int] | None = DEFAULT_TRACKED,
                           zone: str = "UTC") -> DataFrame:
     """Tracked views per id in 60-second tumbling windows, bounds also as time of day."""
-    counts = window_counts(tracked(product_views(spark, root), ids), time="ts", size="60 seconds",
+    counts = window_counts(tracked_views(spark, root, ids), time="ts", size="60 seconds",
                            keys=["id"])
     return counts.select("id", "count", "start", "end",
                          time_of_day("start", zone).alias("start_time"),
@@ -59,7 +67,7 @@ def product_window_counts(spark: SparkSession, root: str, ids: Sequence[int] | N
 def product_hopping_counts(spark: SparkSession, root: str,
                            ids: Sequence[int] | None = DEFAULT_TRACKED) -> DataFrame:
     """Tracked views per id in 60-second windows starting every 30 seconds."""
-    counts = window_counts(tracked(product_views(spark, root), ids), time="ts", size="60 seconds",
+    counts = window_counts(tracked_views(spark, root, ids), time="ts", size="60 seconds",
                            slide="30 seconds", keys=["id"])
     return counts.select("id", "count", "start", "end")
 
@@ -78,19 +86,19 @@ def view_counts(views: DataFrame) -> DataFrame:
 
 def product_counts(spark: SparkSession, root: str, ids: Sequence[int] | None = DEFAULT_TRACKED) -> DataFrame:
     """All-time views per tracked id; ids never seen have no row."""
-    return view_counts(tracked(product_views(spark, root), ids))
+    return view_counts(tracked_views(spark, root, ids))
 
 
 def top_two_products(spark: SparkSession, root: str, ids: Sequence[int] | None = None) -> DataFrame:
     """The two ids with the most views (ties by id)."""
-    counts = view_counts(tracked(product_views(spark, root), ids))
+    counts = view_counts(tracked_views(spark, root, ids))
     return top_k(counts, k=2, order=[F.desc("count"), F.asc("id")]).select("rank", "id", "count")
 
 
 def product_count_lookup(spark: SparkSession, root: str,
                          ids: Sequence[int] = DEFAULT_LOOKUP) -> DataFrame:
     """Current count of each requested id; an id never seen is not found."""
-    counts = view_counts(tracked(product_views(spark, root), None))
+    counts = view_counts(tracked_views(spark, root, None))
     requested = spark.createDataFrame([(int(i),) for i in dict.fromkeys(ids)], "id int")
     return (requested.join(counts, on="id", how="left")
             .select("id", F.col("count").isNotNull().alias("found"), "count"))
