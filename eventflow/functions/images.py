@@ -8,11 +8,9 @@ executors, and registers the function ``eventflow_thumbnail``.
 
 from __future__ import annotations
 
-import glob
 import os
 import shutil
 import subprocess
-import tempfile
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +29,12 @@ def _spark_jars() -> str:
 
 
 def build_thumbnail_jar(target_dir: str) -> str:
-    """Compile the UDF with the JDK's ``javac`` and package it as a jar."""
+    """Compile the UDF with the JDK's ``javac`` into ``target_dir`` (a new
+    folder of this run) and package it there as a jar."""
     javac, jar = shutil.which("javac"), shutil.which("jar")
     if not javac or not jar:
         raise RuntimeError("building the thumbnail UDF needs a JDK (javac and jar) on the driver")
-    build = tempfile.mkdtemp(prefix="eventflow-jvm-")
-    classes = os.path.join(build, "classes")
+    classes = os.path.join(target_dir, "classes")
     subprocess.run([javac, "-cp", _spark_jars(), "-d", classes, _SOURCE], check=True,
                    capture_output=True, timeout=300)
     os.makedirs(target_dir, exist_ok=True)
@@ -51,8 +49,10 @@ def register_thumbnail(spark: SparkSession, jar_path: str | None = None) -> None
         return
     if jar_path is None:
         folder = workspace(spark, "jvm")
-        local = folder[len("file:"):] if folder.startswith("file:") else folder
-        jar_path = build_thumbnail_jar(local)
+        if "://" in folder and not folder.startswith("file:"):
+            raise ValueError("the shared folder is not a driver path; build the jar with "
+                             "build_thumbnail_jar and pass it as jar_path")
+        jar_path = build_thumbnail_jar(folder[len("file:"):] if folder.startswith("file:") else folder)
     spark.sql(f"ADD JAR {jar_path}")
     spark.udf.registerJavaFunction(UDF_NAME, CLASS_NAME, "binary")
     spark.conf.set("spark.eventflow.thumbnailRegistered", "true")
