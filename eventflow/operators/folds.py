@@ -4,13 +4,15 @@
 either adds an amount to the state or replaces it (an inventory with
 increments, decrements and replacements).  Such updates compose, which lets
 the fold run as aggregations and bounded sorted windows instead of one
-sequential pass per key.  ``fold_by_key`` runs any user fold, sequentially per
-key, streaming the key's rows through bounded batches.
+sequential pass per key.  ``fold_by_key`` runs any user fold, streaming each
+key's rows through bounded batches, optionally in two levels (chunk
+summaries, then the summaries of a key) so that a hot key is split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -110,32 +112,38 @@ def reset_step(state: int, resets: np.ndarray, amounts: np.ndarray) -> int:
     return int(state + amounts.sum())
 
 
-def fold_by_key(df: DataFrame, *, key: str, order: Sequence[str], init,
-                step: Callable[[object, pd.DataFrame], object],
-                output_schema: str,
-                finish: Callable[[object, object], dict] | None = None) -> DataFrame:
-    """Apply a user fold per key in ``order`` and return the final state per key.
+@dataclass(frozen=True)
+class ChunkSummary:
+    """How to fold a key's rows in independent chunks.
 
-    ``step(state, rows)`` receives consecutive, ordered slices of one key's
-    rows as a pandas DataFrame and returns the new state; ``finish(key,
-    state)`` turns the final state into an output row (by default
-    ``{key: key, "state": state}``).  Rows are hash-partitioned by key and
-    sorted within partitions, then streamed through ``mapInPandas`` in Arrow
-    batches, so memory stays bounded by the batch size however many rows a
-    key has.  A fold is sequential by nature: each key is folded by one task.
+    ``step(summary, rows)`` folds consecutive, ordered rows of one chunk into
+    a summary dict, starting from ``init``; ``schema`` declares the summary's
+    fields as a DDL string.  The summaries of a key must be enough to continue
+    the fold: the fold's own ``step`` then receives them, in chunk order, in
+    place of the rows.
     """
-    finish = finish or (lambda k, s: {key: k, "state": s})
+
+    init: dict
+    step: Callable[[dict, pd.DataFrame], dict]
+    schema: str
+
+
+def _key_runs(keys: Sequence[str], init, step, finish) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A ``mapInPandas`` function folding runs of equal ``keys`` of input
+    sorted by them; one output row per run, emitted in batches."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, state, out = None, None, []
         for batch in batches:
             if batch.empty:
                 continue
-            keys = batch[key].to_numpy()
-            cuts = (np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()
-            bounds = [0, *cuts, len(keys)]
+            cols = [batch[k].to_numpy() for k in keys]
+            change = np.zeros(len(batch) - 1, dtype=bool)
+            for c in cols:
+                change |= c[1:] != c[:-1]
+            bounds = [0, *(np.flatnonzero(change) + 1).tolist(), len(batch)]
             for lo, hi in zip(bounds[:-1], bounds[1:]):
-                k = keys[lo]
+                k = tuple(c[lo] for c in cols)
                 if current is None or k != current:
                     if current is not None:
                         out.append(finish(current, state))
@@ -149,7 +157,50 @@ def fold_by_key(df: DataFrame, *, key: str, order: Sequence[str], init,
         if out:
             yield pd.DataFrame(out)
 
-    return (df.where(F.col(key).isNotNull())
-            .repartition(key)
-            .sortWithinPartitions(key, *order)
-            .mapInPandas(run, output_schema))
+    return run
+
+
+def fold_by_key(df: DataFrame, *, key: str, order: Sequence[str], init,
+                step: Callable[[object, pd.DataFrame], object],
+                output_schema: str,
+                finish: Callable[[object, object], dict] | None = None,
+                chunks: ChunkSummary | None = None,
+                chunk_offsets: int = DEFAULT_CHUNK_OFFSETS) -> DataFrame:
+    """Apply a user fold per key in ``order`` and return the final state per key.
+
+    ``step(state, rows)`` receives consecutive, ordered slices of one key's
+    rows as a pandas DataFrame and returns the new state; ``finish(key,
+    state)`` turns the final state into an output row (by default
+    ``{key: key, "state": state}``).  Rows are hash-partitioned by key and
+    sorted within partitions, then streamed through ``mapInPandas`` in Arrow
+    batches, so memory stays bounded by the batch size however many rows a
+    key has.
+
+    Without ``chunks`` each key is folded by one task, so a key holding a
+    large share of the rows is a long task.  With ``chunks`` (and ``order``
+    being a partition column then an offset column) the fold has two levels:
+    every chunk of ``chunk_offsets`` consecutive offsets of a partition is
+    summarized by its own task, in parallel, and each key then folds only its
+    summaries, one per chunk, in order.
+    """
+    finish = finish or (lambda k, s: {key: k, "state": s})
+    rows = df.where(F.col(key).isNotNull())
+    if chunks is None:
+        return (rows.repartition(key)
+                .sortWithinPartitions(key, *order)
+                .mapInPandas(_key_runs([key], init, step, lambda k, s: finish(k[0], s)), output_schema))
+    if len(order) != 2:
+        raise ValueError("a chunked fold orders by a partition column and an offset column")
+    partition, offset = order
+    ck = [key, partition, "_chunk"]
+    chunked = rows.withColumn("_chunk", F.floor(F.col(offset) / F.lit(chunk_offsets)))
+    key_type = chunked.schema[key].dataType.simpleString()
+    part_type = chunked.schema[partition].dataType.simpleString()
+    summaries = (chunked.repartition(*ck)
+                 .sortWithinPartitions(*ck, offset)
+                 .mapInPandas(_key_runs(ck, chunks.init, chunks.step,
+                                        lambda k, s: {key: k[0], partition: k[1], "_chunk": k[2], **s}),
+                              f"`{key}` {key_type}, `{partition}` {part_type}, _chunk bigint, {chunks.schema}"))
+    return (summaries.repartition(key)
+            .sortWithinPartitions(key, partition, "_chunk")
+            .mapInPandas(_key_runs([key], init, step, lambda k, s: finish(k[0], s)), output_schema))

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.operators.folds import fold_by_key, reset_fold, reset_fold_history, reset_step
+from eventflow.operators.folds import ChunkSummary, fold_by_key, reset_fold, reset_fold_history, reset_step
 from eventflow.sources.topics import distinct_records, read_table
 
 # Valid update actions.
@@ -71,20 +71,45 @@ def inventory_changelog(spark: SparkSession, root: str) -> DataFrame:
     return history.select("product_code", "partition", "offset", "action", "delta", "count")
 
 
-def inventory_step(state: int, rows: pd.DataFrame) -> int:
-    """The inventory update rule as a user fold over an ordered slice of rows."""
+def _effects(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     action = rows["action"].to_numpy()
     delta = rows["delta"].to_numpy(dtype="int64")
-    return reset_step(state, action == REPLACE, np.where(action == DECREMENT, -delta, delta))
+    return action == REPLACE, np.where(action == DECREMENT, -delta, delta)
+
+
+def inventory_step(state: int, rows: pd.DataFrame) -> int:
+    """The inventory update rule as a user fold over an ordered slice of rows."""
+    return reset_step(state, *_effects(rows))
+
+
+def chunk_effect(summary: dict, rows: pd.DataFrame) -> dict:
+    """What a run of updates does to any count: whether it replaces the count
+    (``sets``) and the amount it then sets or adds (``value``)."""
+    resets, amounts = _effects(rows)
+    return {"sets": bool(summary["sets"] or resets.any()),
+            "value": reset_step(summary["value"], resets, amounts)}
+
+
+def apply_effects(state: int, effects: pd.DataFrame) -> int:
+    """Continue the count over chunk effects in order."""
+    return reset_step(state, effects["sets"].to_numpy(dtype=bool), effects["value"].to_numpy(dtype="int64"))
+
+
+INVENTORY_CHUNKS = ChunkSummary(init={"sets": False, "value": 0}, step=chunk_effect,
+                                schema="sets boolean, value bigint")
 
 
-def fold_inventory_by_key(spark: SparkSession, root: str) -> DataFrame:
-    """The inventory count computed through the generic ordered fold."""
+def fold_inventory_by_key(spark: SparkSession, root: str, chunk_offsets: int | None = None) -> DataFrame:
+    """The inventory count computed through the generic ordered fold, in two
+    levels: chunks of each partition are summarized in parallel, then each
+    product folds its chunk summaries, so a busy product is not one long task."""
     valid, _ = split_updates(updates(spark, root))
+    extra = {} if chunk_offsets is None else {"chunk_offsets": chunk_offsets}
     return fold_by_key(valid.select("product_code", "partition", "offset", "action", "delta"),
-                       key="product_code", order=["partition", "offset"], init=0, step=inventory_step,
+                       key="product_code", order=["partition", "offset"], init=0, step=apply_effects,
                        output_schema="product_code string, count bigint",
-                       finish=lambda k, s: {"product_code": k, "count": s})
+                       finish=lambda k, s: {"product_code": k, "count": s},
+                       chunks=INVENTORY_CHUNKS, **extra)
 
 
 # ------------------------------------------------ reference SQL (DuckDB)
