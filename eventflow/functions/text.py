@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Separator of the word count samples: a run of characters that are not ASCII
+# Separator of the word count jobs: a run of characters that are not ASCII
 # letters, digits or underscore (Java's default \W).
 WORD_SEPARATOR = "[^A-Za-z0-9_]+"
 

@@ -21,13 +21,13 @@ from eventflow.sources.topics import (MULTI_TOPIC_RECORD_ID, distinct_records, r
 RECORDS = "topic_records"
 ENVELOPE = ["topic", "partition", "offset", "timestamp", "key", "value", "headers"]
 
-# Destinations of the routing samples.
+# Output destinations of the routing jobs.
 DEFAULT_DESTINATION = "words-out"
 FIRST_OUT = "first-out"
 SECOND_OUT = "second-out"
 # Handlers picked by the event_type header of orders-menus.
 HANDLERS = {"ORDER_EVENT": "orderConsumer", "MENU_EVENT": "menuConsumer"}
-# Processing failures of the recoverable samples.
+# Error message and outcomes of the number-processing jobs with error outputs.
 FAILURE_TEXT = "Something went wrong, Error"
 OUTCOME_OK = "Success"
 OUTCOME_FAILED = "error"
