@@ -46,3 +46,29 @@ def read_committed(spark: SparkSession, root: str, output: str) -> DataFrame:
         return rows.where(F.lit(False)).drop("batch")
     committed = marks.select(F.col("committed").alias("batch")).distinct()
     return rows.join(F.broadcast(committed), on="batch", how="left_semi").drop("batch")
+
+
+def last_committed(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The highest committed batch id (below ``before`` when given), or None."""
+    marks = f"{root.rstrip('/')}/{COMMITS}"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(marks)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return None
+    ids = spark.read.schema("committed bigint, at timestamp").json(marks)
+    if before is not None:
+        ids = ids.where(F.col("committed") < before)
+    top = ids.agg(F.max("committed").alias("m")).first()["m"]
+    return None if top is None else int(top)
+
+
+def read_latest_committed(spark: SparkSession, root: str, output: str, schema=None) -> DataFrame:
+    """Rows of ``output`` written by the latest committed batch (an output
+    that is replaced, not appended, batch by batch)."""
+    batch = last_committed(spark, root)
+    if batch is None:
+        if schema is None:
+            raise ValueError(f"no batch of {root} is committed yet")
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{root.rstrip('/')}/{output}/batch={batch}")
