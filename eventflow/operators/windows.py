@@ -2,7 +2,8 @@
 
 Tumbling and hopping windows are epoch-aligned (``start <= ts < end``).
 Running totals are computed per (key, time bucket) with the sum of the
-earlier buckets carried in, so no key ever needs to sit in a single task.
+earlier buckets carried in (in two levels), so no key ever needs to sit in a
+single task.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SECONDS = 300
+DEFAULT_BUCKET_SECONDS = 1
+DEFAULT_SPAN_SECONDS = 3600
 
 
 def window_counts(df: DataFrame, *, time: str, size: str, keys: Sequence[str | Column],
@@ -33,23 +35,37 @@ def _bucket(ts: Column, seconds: int) -> Column:
 
 
 def running_sum(df: DataFrame, *, key: str, time: str, order: Sequence[str], value: str,
-                total_name: str = "total", bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                total_name: str = "total", bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                span_seconds: int = DEFAULT_SPAN_SECONDS) -> DataFrame:
     """Each row with the sum of ``value`` over its key's rows up to and
     including it, in (time, *order) order.
 
-    The per-(key, bucket) sums are a small partial aggregate; a window over
-    them gives each bucket the total of the key's earlier buckets, which
-    enters the bucket's own sorted window as a first row.  Rows with a null
-    key or value must be removed beforehand.
+    Time is cut into buckets of ``bucket_seconds`` grouped in spans of
+    ``span_seconds``.  Per-(key, bucket) and per-(key, span) sums are small
+    partial aggregates; the total before each bucket is carried in two
+    levels (span to span within a key, then bucket to bucket within a span)
+    and enters the bucket's own sorted window as a first row.  Every window
+    sorts a bounded number of rows however many rows one key has.  Rows
+    with a null key or value must be removed beforehand.
     """
+    if span_seconds % bucket_seconds:
+        raise ValueError("span_seconds must be a whole number of buckets")
+    span_buckets = span_seconds // bucket_seconds
     cols = df.columns
     b = _bucket(F.col(time), bucket_seconds)
-    sums = df.groupBy(F.col(key).alias("_k"), b.alias("_b")).agg(F.sum(value).alias("_s"))
-    before = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (sums.withColumn("_c", F.sum("_s").over(before))
-             .where(F.col("_c").isNotNull())
-             .select("_k", "_b", F.lit(0).alias("_row"), F.col("_c").alias("_v"),
-                     F.lit(None).cast(df.select(F.struct(*cols).alias("r")).schema["r"].dataType).alias("_l")))
+    sums = (df.groupBy(F.col(key).alias("_k"), b.alias("_b")).agg(F.sum(value).cast("bigint").alias("_sum"))
+            .withColumn("_s", F.floor(F.col("_b") / F.lit(span_buckets))))
+    spans = sums.groupBy("_k", "_s").agg(F.sum("_sum").alias("_span_sum"))
+    earlier_spans = Window.partitionBy("_k").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    into_span = spans.select("_k", "_s", F.coalesce(F.sum("_span_sum").over(earlier_spans),
+                                                    F.lit(0).cast("bigint")).alias("_into_span"))
+    earlier_buckets = Window.partitionBy("_k", "_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (sums.join(into_span, on=["_k", "_s"])
+             .select("_k", "_b", F.lit(0).alias("_row"),
+                     (F.col("_into_span") + F.coalesce(F.sum("_sum").over(earlier_buckets),
+                                                       F.lit(0).cast("bigint"))).alias("_v"),
+                     F.lit(None).cast(df.select(F.struct(*cols).alias("r")).schema["r"].dataType).alias("_l"))
+             .where(F.col("_v") != 0))
     rows = df.select(F.col(key).alias("_k"), b.alias("_b"), F.lit(1).alias("_row"),
                      F.col(value).cast("bigint").alias("_v"), F.struct(*cols).alias("_l"))
     w = (Window.partitionBy("_k", "_b")
