@@ -28,17 +28,9 @@ def publish_batch(df: DataFrame, folder: str, *, writer: str, batch_id: int,
     return path
 
 
-def publish(df: DataFrame, folder: str, *, partition_by: Sequence[str] = ()) -> None:
-    """Write a whole table of records to a topic folder (replacing it)."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(folder)
-
-
 def publish_partitioned(df: DataFrame, folder: str, *, partition_column: str, partitions: int) -> None:
     """Write records into ``partitions`` output partitions named by
     ``partition_column`` (one sub-folder each), so a consumer of one
-    partition reads only its own files."""
+    partition reads only its own files.  ``folder`` must not exist yet."""
     (df.repartition(partitions, partition_column)
-       .write.mode("overwrite").partitionBy(partition_column).parquet(folder))
+       .write.mode("errorifexists").partitionBy(partition_column).parquet(folder))
