@@ -8,8 +8,9 @@ watermark is then the window end of the stream time minus the grace period,
 and since window bounds and the grace period are whole numbers of windows,
 "window end at or before the watermark" is exactly that rule.  Both stateful
 steps, copy removal and counting, judge lateness on the same column and so
-drop the same late records.  Spark's watermark is global and advances between micro-batches,
-so a record is judged against the records of earlier micro-batches.
+drop the same late records.  Spark's watermark is global and advances
+between micro-batches, so a record is judged against the records of earlier
+micro-batches.
 
 State stays bounded: a window's count and the ids used to drop redelivered
 copies are evicted once the watermark passes the window's end.  Each
