@@ -55,3 +55,23 @@ def test_chunked_fold_needs_partition_and_offset(spark):
     with pytest.raises(ValueError):
         fold_by_key(df, key="product_code", order=["offset"], init=0, step=inventory.apply_effects,
                     output_schema="product_code string, count bigint", chunks=inventory.INVENTORY_CHUNKS)
+
+
+@pytest.mark.parametrize("chunk_offsets", [1, 5, 1 << 20])
+def test_changelog_matches_python(spark, chunk_offsets):
+    from eventflow.operators.folds import reset_fold, reset_fold_history
+    rows = _rows()
+    df = inventory.with_effect(spark.createDataFrame(
+        rows, "product_code string, partition int, offset bigint, action string, delta int"))
+    history = reset_fold_history(df, key="product_code", resets="_resets", amount="_amount",
+                                 chunk_offsets=chunk_offsets)
+    got = {(r.partition, r.offset): r["count"] for r in history.collect()}
+    state, expected = {}, {}
+    for code, p, o, action, delta in sorted(rows, key=lambda r: (r[1], r[2])):
+        current = state.get(code, 0)
+        state[code] = delta if action == "REP" else current + (-delta if action == "DEC" else delta)
+        expected[(p, o)] = state[code]
+    assert got == expected
+    final = {r.product_code: r["count"] for r in reset_fold(
+        df, key="product_code", resets="_resets", amount="_amount").collect()}
+    assert final == _expected(rows)
