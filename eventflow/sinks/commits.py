@@ -49,12 +49,22 @@ def read_committed(spark: SparkSession, root: str, output: str) -> DataFrame:
 
 
 def last_committed(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The highest committed batch id (below ``before`` when given), or None."""
+    """The highest committed batch id (below ``before`` when given), or None.
+
+    Micro-batch ids are consecutive, so the batch just before ``before`` is
+    looked up first with one file check; only when it has no marker are all
+    markers read.
+    """
     marks = f"{root.rstrip('/')}/{COMMITS}"
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(marks)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
         return None
+    # A marker folder counts once its write has finished (``_SUCCESS``).
+    done = jvm.org.apache.hadoop.fs.Path(f"{marks}/batch={before - 1}/_SUCCESS") if before else None
+    if done is not None and before > 0 and fs.exists(done):
+        return before - 1
     ids = spark.read.schema("committed bigint, at timestamp").json(marks)
     if before is not None:
         ids = ids.where(F.col("committed") < before)
