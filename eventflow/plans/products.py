@@ -32,11 +32,18 @@ def product_views(spark: SparkSession, root: str, distinct: bool = True) -> Data
     return distinct_records(df) if distinct else df
 
 
-def tracked(views: DataFrame, ids: Sequence[int] | None) -> DataFrame:
-    """Views of the tracked ids; ``None`` tracks every id, an empty set none."""
+def tracked(views: DataFrame, ids: Sequence[int] | DataFrame | None) -> DataFrame:
+    """Views of the tracked ids; ``None`` tracks every id, an empty set none.
+
+    A large set can be given as a DataFrame with an ``id`` column: it is
+    joined as a left semi-join, which Spark broadcasts when its size
+    statistics show it small and shuffles otherwise.
+    """
     views = views.where(F.col("id").isNotNull())
     if ids is None:
         return views
+    if isinstance(ids, DataFrame):
+        return views.join(ids.select(F.col("id").cast("int").alias("id")).distinct(), on="id", how="left_semi")
     if len(ids) == 0:
         return views.where(F.lit(False))
     return views.where(F.col("id").isin(*[int(i) for i in ids]))

@@ -136,3 +136,13 @@ def test_strip_digits_and_partition_by_length(spark):
     words = spark.createDataFrame([("f",), ("fo",), ("foo",), ("fooz",)], "v string")
     placed = words.select("v", target_partition(F.length("v"), 4).alias("p")).collect()
     assert {r.v: r.p for r in placed} == {"f": 0, "fo": 1, "foo": 2, "fooz": 3}
+
+
+def test_tracked_ids_as_a_table(spark):
+    from eventflow.plans.products import tracked
+    views = spark.createDataFrame([(0, i, p) for i, p in enumerate([123, 124, None, 125, 123])],
+                                  "partition int, offset bigint, id int")
+    as_list = tracked(views, [123, 125]).select("offset").collect()
+    as_table = tracked(views, spark.createDataFrame([(123,), (125,), (125,)], "id int")).select("offset").collect()
+    assert sorted(r.offset for r in as_list) == sorted(r.offset for r in as_table) == [0, 3, 4]
+    assert tracked(views, []).count() == 0
