@@ -29,19 +29,18 @@ from pyspark.sql import types as T
 
 from eventflow.functions.payloads import int_id
 from eventflow.operators.aggregates import top_k
-from eventflow.operators.joins import current_join
 from eventflow.plans.products import tracked
 from eventflow.session import workspace
 from eventflow.sinks.commits import last_committed, read_latest_committed, write_batch
 from eventflow.sinks.store import lookup, upsert
 from eventflow.sources.topics import distinct_records
+from eventflow.streaming.marks import advance, fresh, marks_schema
 from eventflow.streaming.runner import run_available
 
 COUNTS = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("count", T.LongType()),
                        T.StructField("before", T.LongType()), T.StructField("batch", T.LongType())])
 TOP = T.StructType([T.StructField("rank", T.IntegerType()), T.StructField("id", T.IntegerType()),
                     T.StructField("count", T.LongType())])
-MARKS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("_mark", T.LongType())])
 DEFAULT_BUCKETS = 64
 
 
@@ -65,12 +64,11 @@ def run_product_count_stream(spark: SparkSession, events: DataFrame, *, root: st
         batch = batch.persist()
         try:
             prev = last_committed(spark, root, before=batch_id)
-            marks = previous("marks", prev, MARKS)
-            records = batch.select(F.col("partition").cast("int").alias("partition"), "offset", "payload")
-            fresh = (current_join(records, marks, on="partition", how="left")
-                     .where(F.col("_mark").isNull() | (F.col("offset") > F.col("_mark"))))
+            records = batch.select(F.col("partition").cast("int").alias("partition"),
+                                   F.col("offset").cast("bigint").alias("offset"), "payload")
+            marks = previous("marks", prev, marks_schema(records.schema))
             views = distinct_records(tracked(
-                fresh.select("partition", "offset", int_id("payload").alias("id")), ids))
+                fresh(records, marks).select("partition", "offset", int_id("payload").alias("id")), ids))
             delta = views.groupBy("id").agg(F.count(F.lit(1)).alias("_views"))
 
             stored = lookup(spark, _store(root), delta, keys=["id"], schema=COUNTS, buckets=buckets)
@@ -87,8 +85,7 @@ def run_product_count_stream(spark: SparkSession, events: DataFrame, *, root: st
                           .unionByName(changed.select("id", "count"))
                           .groupBy("id").agg(F.max("count").alias("count")))
             top = top_k(candidates, k=k, order=[F.desc("count"), F.asc("id")]).select("rank", "id", "count")
-            new_marks = (marks.unionByName(records.groupBy("partition").agg(F.max("offset").alias("_mark")))
-                         .groupBy("partition").agg(F.max("_mark").alias("_mark")))
+            new_marks = advance(marks, records)
             write_batch({"top": top, "changed": changed.select("id", "count"), "marks": new_marks},
                         root, batch_id)
         finally:
