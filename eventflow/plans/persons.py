@@ -15,6 +15,7 @@ from eventflow.functions.text import is_blank
 from eventflow.session import workspace
 from eventflow.sinks.commits import read_committed, write_batch
 from eventflow.sources.topics import distinct_records
+from eventflow.streaming.marks import advance, fresh, marks_schema, previous_marks
 from eventflow.streaming.runner import run_available, table_stream
 
 PERSON_SAVED = "PersonSaved"
@@ -38,7 +39,14 @@ def save_batches(spark: SparkSession, commands: DataFrame, out: str, checkpoint:
     """Consume the command stream; every micro-batch writes both outputs and
     then its commit marker under the micro-batch id."""
     def save(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch_outputs(batch), out, batch_id)
+        batch = batch.persist()
+        try:
+            # Commands redelivered in a later micro-batch sit at or below
+            # their partition's mark and are skipped.
+            marks = previous_marks(spark, out, batch_id, marks_schema(batch.schema))
+            write_batch({**batch_outputs(fresh(batch, marks)), "marks": advance(marks, batch)}, out, batch_id)
+        finally:
+            batch.unpersist()
 
     run_available(commands, checkpoint=checkpoint, foreach_batch=save, name=None)
 
@@ -54,9 +62,7 @@ def save_and_publish_persons(spark: SparkSession, root: str) -> DataFrame:
     """Run the transactional processor over the command topic and return the
     saved persons with their events, as a read-committed reader sees them."""
     run = workspace(spark, "persons")
-    # Copies of a command may arrive in later micro-batches: the stream keeps
-    # the ids it has seen as state, so a copy is never saved twice.
-    stream = table_stream(spark, root, "person_commands").dropDuplicates(["partition", "offset"])
+    stream = table_stream(spark, root, "person_commands")
     save_batches(spark, stream, f"{run}/out", f"{run}/checkpoint")
     return committed_persons(spark, f"{run}/out")
 

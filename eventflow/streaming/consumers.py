@@ -8,17 +8,42 @@ replayed batch replaces its own output instead of duplicating it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.sinks.commits import write_batch
 from eventflow.sinks.topics import publish_batch
+from eventflow.streaming.marks import advance, fresh, marks_schema, previous_marks
 from eventflow.streaming.runner import run_available
 
 
-def consume(stream: DataFrame, *, out: str, group_checkpoint: str, writer: str = "consumer") -> None:
-    """Deliver the records the group has not seen yet into ``out``."""
+def consume(stream: DataFrame, *, out: str, group_checkpoint: str, writer: str = "consumer",
+            partition_by: Sequence[str] | None = None, offset: str = "offset") -> None:
+    """Deliver the records the group has not seen yet into ``out``.
+
+    With ``partition_by`` (the columns naming a topic partition), records
+    redelivered by the source are delivered once: copies within a batch are
+    dropped, and a record at or below the highest offset already delivered
+    for its partition is skipped.  Those marks are committed per batch in the
+    group's checkpoint folder, one row per partition.
+    """
+    marks_root = f"{group_checkpoint.rstrip('/')}/redelivery"
+
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, out, writer=writer, batch_id=batch_id)
+        if partition_by is None:
+            publish_batch(batch, out, writer=writer, batch_id=batch_id)
+            return
+        batch = batch.persist()
+        try:
+            marks = previous_marks(batch.sparkSession, marks_root, batch_id,
+                                   marks_schema(batch.schema, partition_by, offset))
+            new = fresh(batch, marks, partition_by, offset).dropDuplicates([*partition_by, offset])
+            publish_batch(new, out, writer=writer, batch_id=batch_id)
+            write_batch({"marks": advance(marks, batch, partition_by, offset)}, marks_root, batch_id)
+        finally:
+            batch.unpersist()
 
     run_available(stream, checkpoint=group_checkpoint, foreach_batch=deliver)
 
