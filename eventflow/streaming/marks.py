@@ -4,8 +4,8 @@ A topic partition delivers its records in offset order, so a record at or
 below the highest offset already processed in its partition is a
 redelivered copy.  The marks are one row per partition (the partition
 columns and ``_mark``), committed with each micro-batch under the job's
-folder (``<root>/marks/batch=<id>``); a size-checked broadcast joins them to
-each batch.
+folder (``<root>/marks/batch=<id>``).  Their size is bounded by the topic's
+partition count, so they are broadcast to each batch.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventflow.operators.joins import current_join
 from eventflow.sinks.commits import last_committed
 
 MARK = "_mark"
@@ -46,7 +45,9 @@ def previous_marks(spark: SparkSession, root: str, batch_id: int, schema: T.Stru
 def fresh(records: DataFrame, marks: DataFrame, partition: str | Sequence[str] = "partition",
           offset: str = "offset") -> DataFrame:
     """The records above their partition's mark (all of them for a new partition)."""
-    return (current_join(records, marks, on=_cols(partition), how="left")
+    # One row per topic partition: bounded by the topic's partition count,
+    # not by the data, so the marks are always broadcast.
+    return (records.join(F.broadcast(marks), on=_cols(partition), how="left")
             .where(F.col(MARK).isNull() | (F.col(offset) > F.col(MARK)))
             .select(*records.columns))
 
