@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from eventflow.functions.text import tokens
 from eventflow.plans import words
