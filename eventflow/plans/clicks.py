@@ -35,6 +35,7 @@ def _regions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def region_or_unknown(matched: str = "matched", region: str = "region"):
+    """The matched region, or UNKNOWN for a miss or a deleted user."""
     return F.when(F.col(matched) & F.col(region).isNotNull(), F.col(region)).otherwise(F.lit(UNKNOWN))
 
 

@@ -31,6 +31,7 @@ def numbered(df: DataFrame, name: str = "n") -> DataFrame:
 
 
 def sequence_file_name(n: str = "n") -> F.Column:
+    """``thumbnail-<n>.jpg`` for the sequence number in column ``n``."""
     return F.format_string("thumbnail-%d.jpg", F.col(n))
 
 
@@ -47,6 +48,7 @@ def thumbnails(images: DataFrame) -> DataFrame:
 
 
 def rejected_images(images: DataFrame) -> DataFrame:
+    """image_id and reason of every upload whose content does not decode."""
     return thumbnails(images).where(F.col("jpeg").isNull()).select(
         "image_id", F.lit("content does not decode as an image").alias("reason"))
 

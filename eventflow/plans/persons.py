@@ -52,6 +52,7 @@ def save_batches(spark: SparkSession, commands: DataFrame, out: str, checkpoint:
 
 
 def committed_persons(spark: SparkSession, out: str) -> DataFrame:
+    """Saved persons with their PersonSaved events, from committed batches only."""
     persons = read_committed(spark, out, "persons")
     events = read_committed(spark, out, "events")
     return events.join(persons.select("person_id", "partition", "offset"), on="person_id", how="inner") \

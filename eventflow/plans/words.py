@@ -119,6 +119,7 @@ TOKENIZE_WORDS_SQL = _tokens_cte() + 'SELECT "partition", "offset", position::IN
 
 
 def window_count_sql(size_seconds: int, source: str = _DISTINCT_SENTENCES) -> str:
+    """DuckDB statement of the word counts in ``size_seconds`` windows over ``source``."""
     return _tokens_cte(source) + f"""
 SELECT token AS word, count(*)::BIGINT AS count,
        to_timestamp(floor(epoch_us(ts) / {size_seconds * 1_000_000}) * {size_seconds}) AS start,

@@ -32,6 +32,7 @@ def write_uncommitted(outputs: Mapping[str, DataFrame], root: str, batch_id: int
 
 
 def mark_committed(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Write the commit marker of ``batch_id``, making its outputs visible."""
     marker = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("committed"),
                                    F.current_timestamp().alias("at"))
     marker.coalesce(1).write.mode("overwrite").json(f"{root.rstrip('/')}/{COMMITS}/batch={batch_id}")

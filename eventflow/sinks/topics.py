@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 
 def batch_path(folder: str, writer: str, batch_id: int) -> str:
+    """Folder of one writer's micro-batch in a topic folder."""
     return f"{folder.rstrip('/')}/writer={writer}/batch={batch_id}"
 
 
