@@ -29,6 +29,13 @@ OUTPUT_SCHEMA = ("kind string, product_code string, count bigint, partition int,
 STATE_SCHEMA = "count long, last_partition int, last_offset long"
 
 
+def balances(state: int, resets: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+    """The state right after each of the ordered updates, from ``state``."""
+    segment = np.cumsum(resets)
+    running = pd.Series(amounts).groupby(segment).cumsum().to_numpy()
+    return np.where(segment == 0, state + running, running).astype("int64")
+
+
 def _fold(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     (code,) = key
     count, last_p, last_o = state.get if state.exists else (0, -1, -1)
@@ -44,7 +51,10 @@ def _fold(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
     if not good.empty:
         action = good["action"].to_numpy()
         delta = good["delta"].to_numpy(dtype="int64")
-        count = reset_step(count, action == REPLACE, np.where(action == DECREMENT, -delta, delta))
+        resets, amounts = action == REPLACE, np.where(action == DECREMENT, -delta, delta)
+        out.append(good.assign(kind="change", product_code=code,
+                               count=balances(count, resets, amounts)))
+        count = reset_step(count, resets, amounts)
         out.append(pd.DataFrame({"kind": ["count"], "product_code": [code], "count": [count]}))
     if not bad.empty:
         out.append(bad.assign(kind="reject", product_code=code, count=None))
@@ -55,8 +65,9 @@ def _fold(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
 
 
 def inventory_fold_stream(updates: DataFrame) -> DataFrame:
-    """Updated counts (``kind='count'``) and quarantined updates
-    (``kind='reject'``) per micro-batch of an update stream."""
+    """Updated counts (``kind='count'``), the balance after each valid update
+    (``kind='change'``) and quarantined updates (``kind='reject'``) per
+    micro-batch of an update stream."""
     checked = (updates.where(F.col("product_code").isNotNull())
                .select("product_code", "partition", "offset", "action", "delta",
                        update_error().alias("reason")))
@@ -71,7 +82,10 @@ def run_inventory_stream(spark: SparkSession, updates: DataFrame, out: str, chec
         batch.persist()
         counts = batch.where(F.col("kind") == "count").select("product_code", "count")
         rejects = batch.where(F.col("kind") == "reject").drop("kind", "count")
+        changes = batch.where(F.col("kind") == "change").select(
+            "product_code", "partition", "offset", "action", "delta", "count")
         publish_batch(counts, f"{out}/counts", writer="inventory", batch_id=batch_id)
+        publish_batch(changes, f"{out}/changelog", writer="inventory", batch_id=batch_id)
         publish_batch(rejects, f"{out}/quarantine", writer="inventory", batch_id=batch_id)
         batch.unpersist()
 
@@ -79,6 +93,11 @@ def run_inventory_stream(spark: SparkSession, updates: DataFrame, out: str, chec
                   output_mode="update")
 
 
+def published_changelog(spark: SparkSession, out: str) -> DataFrame:
+    """Every valid update with the balance right after it."""
+    return spark.read.parquet(f"{out}/changelog").drop("writer", "batch")
+
+
 def published_counts(spark: SparkSession, out: str) -> DataFrame:
     """The current count per product: its latest published update."""
     counts = spark.read.parquet(f"{out}/counts")

@@ -146,3 +146,12 @@ def test_tracked_ids_as_a_table(spark):
     as_table = tracked(views, spark.createDataFrame([(123,), (125,), (125,)], "id int")).select("offset").collect()
     assert sorted(r.offset for r in as_list) == sorted(r.offset for r in as_table) == [0, 3, 4]
     assert tracked(views, []).count() == 0
+
+
+def test_stream_balances_after_each_update():
+    import numpy as np
+    from eventflow.streaming.inventory import balances
+    resets = np.array([False, False, True, False, True, False])
+    amounts = np.array([5, -8, 10, 2, 0, -1])
+    assert balances(0, resets, amounts).tolist() == [5, -3, 10, 12, 0, -1]
+    assert balances(7, resets[:2], amounts[:2]).tolist() == [12, 4]
