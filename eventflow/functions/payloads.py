@@ -13,6 +13,16 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def whole_json(text: str | Column) -> Column:
+    """``text`` if it is one JSON object and nothing else, otherwise null.
+
+    Spark's JSON reader ignores what follows the first value, so the text is
+    counted as the elements of an array.
+    """
+    c = _col(text)
+    return F.when((F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1) & c.rlike(r"\A\s*\{(?s:.*)\}\s*\z"), c)
+
+
 def json_field_text(payload: str | Column, field: str) -> Column:
     """Field ``field`` of a JSON object payload as raw text.
 
@@ -20,7 +30,7 @@ def json_field_text(payload: str | Column, field: str) -> Column:
     a repeated field takes its last value.  Null for a null, empty, truncated
     or non-object payload, and for a missing or null field.
     """
-    parsed = F.from_json(_col(payload), f"`{field}` string")
+    parsed = F.from_json(whole_json(payload), f"`{field}` string")
     return parsed[field]
 
 
@@ -38,9 +48,13 @@ def int_id(payload: str | Column, field: str = "id") -> Column:
     """An id that is a JSON integer or a string of ASCII digits, as int.
 
     Surrounding spaces of a string id are ignored; any other form (``123x``,
-    ``12.5``, a nested value) and values outside the int range give null.
+    ``12.5``, a string with a sign, a nested value) and values outside the int
+    range give null.
     """
-    return _bounded_int(F.trim(json_field_text(payload, field)), "\\A-?[0-9]+\\z")
+    value = F.from_json(whole_json(payload), f"`{field}` variant")[field]
+    negative_number = F.schema_of_variant(value) == "BIGINT"
+    text = F.trim(json_field_text(payload, field))
+    return F.when(negative_number | ~text.startswith("-"), _bounded_int(text, "\\A-?[0-9]+\\z"))
 
 
 def parse_int_strict(text: str | Column) -> Column:

@@ -15,6 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.functions.payloads import whole_json
+
 CORRUPT = "_corrupt"
 
 
@@ -40,7 +42,7 @@ def decode_versions(df: DataFrame, *, version: Column, text: Column,
     reason = F.when(F.col("_version").isNull(), F.lit("unknown schema version"))
     values: dict[str, Column] = {}
     for v, writer in writers.items():
-        parsed = F.from_json(F.col("_text"), f"{writer.ddl}, {CORRUPT} string",
+        parsed = F.from_json(whole_json("_text"), f"{writer.ddl}, {CORRUPT} string",
                              {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
         col = f"_v{v}"
         out = out.withColumn(col, F.when(F.col("_version") == F.lit(v), parsed))

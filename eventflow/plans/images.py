@@ -1,11 +1,10 @@
-"""Uploaded images: sequential names, thumbnails and files named by the record."""
+"""Uploaded images: sequential names and files named by the record."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.functions.images import THUMBNAIL_SIZE, register_thumbnail, thumbnail
 from eventflow.operators.aggregates import latest_by_key
 from eventflow.operators.windows import running_sum
 from eventflow.session import workspace
@@ -41,31 +40,6 @@ def sequence_names(spark: SparkSession, root: str) -> DataFrame:
     return df.select("image_id", "n", sequence_file_name().alias("file_name"))
 
 
-def thumbnails(images: DataFrame) -> DataFrame:
-    """image_id, received_at and the JPEG thumbnail (null when not an image)."""
-    register_thumbnail(images.sparkSession)
-    return images.select("image_id", "received_at", thumbnail("content").alias("jpeg"))
-
-
-def rejected_images(images: DataFrame) -> DataFrame:
-    """image_id and reason of every upload whose content does not decode."""
-    return thumbnails(images).where(F.col("jpeg").isNull()).select(
-        "image_id", F.lit("content does not decode as an image").alias("reason"))
-
-
-def thumbnail_images(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Thumbnails of the valid images, numbered in arrival order and written as
-    thumbnail-N.jpg into the output folder."""
-    thumbs = numbered(thumbnails(_images(spark, root)).where(F.col("jpeg").isNotNull()))
-    named = thumbs.select("image_id", sequence_file_name().alias("file_name"), "jpeg")
-    folder = out or f"{workspace(spark, 'thumbnails')}/files"
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    written = write_named_files(named, local, name="file_name", content="jpeg")
-    return (named.join(written.select("file_name"), on="file_name", how="inner")
-            .select("image_id", "file_name", F.lit(THUMBNAIL_SIZE).alias("width"),
-                    F.lit(THUMBNAIL_SIZE).alias("height"), "jpeg"))
-
-
 def files_to_write(images: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(one row per target file, the later upload winning; rejected rows with a reason)."""
     ok = safe_relative_name(F.col("file_name"))

@@ -40,9 +40,9 @@ def update_error():
 
 def with_effect(valid: DataFrame) -> DataFrame:
     """Adds ``_resets`` (a replacement) and ``_amount`` (signed delta)."""
-    amount = F.when(F.col("action") == F.lit(DECREMENT), -F.col("delta")).otherwise(F.col("delta"))
+    delta = F.col("delta").cast("bigint")
     return valid.withColumn("_resets", F.col("action") == F.lit(REPLACE)) \
-        .withColumn("_amount", amount.cast("bigint"))
+        .withColumn("_amount", F.when(F.col("action") == F.lit(DECREMENT), -delta).otherwise(delta))
 
 
 def split_updates(df: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.binary import decode_int32, decode_int64, encode_big_endian
 from eventflow.functions.headers import last_header_text, set_header
-from eventflow.functions.payloads import parse_int_strict
+from eventflow.functions.payloads import parse_int_strict, whole_json
 from eventflow.functions.text import repeat_text, strip_digits, upper_text
 from eventflow.operators.routing import first_match, target_partition
 from eventflow.sources.topics import (MULTI_TOPIC_RECORD_ID, distinct_records, read_table, read_topic,
@@ -145,7 +145,7 @@ def dispatch_by_type(spark: SparkSession, root: str) -> DataFrame:
     df = records(spark, root, "orders-menus")
     event_type = last_header_text("headers", "event_type")
     handler = first_match([(event_type == F.lit(t), h) for t, h in HANDLERS.items()])
-    body = F.from_json(_text(), ORDER_MENU_SCHEMA)
+    body = F.from_json(whole_json(_text()), ORDER_MENU_SCHEMA)
     is_order = handler == F.lit(HANDLERS["ORDER_EVENT"])
     is_menu = handler == F.lit(HANDLERS["MENU_EVENT"])
     return df.select(

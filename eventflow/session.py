@@ -44,12 +44,13 @@ def workspace(spark: SparkSession, name: str) -> str:
 
     The root is the folder the cluster names in ``spark.checkpoint.dir`` (or
     one set with ``SparkContext.setCheckpointDir``); it must be storage every
-    executor can reach.  When the session has none, the session's warehouse
-    folder is registered as the checkpoint root so that ``checkpoint()`` and
-    the job outputs land on the same shared storage.
+    executor can reach.  A local session that has none uses its warehouse folder;
+    on a cluster that is an error, since executors may not share that folder.
     """
     root = _checkpoint_root(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         spark.sparkContext.setCheckpointDir(warehouse.rstrip("/") + "/_eventflow_checkpoints")
         root = _checkpoint_root(spark)

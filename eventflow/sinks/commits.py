@@ -41,12 +41,10 @@ def mark_committed(spark: SparkSession, root: str, batch_id: int) -> None:
 def read_committed(spark: SparkSession, root: str, output: str) -> DataFrame:
     """Rows of ``output`` from committed batches only."""
     rows = spark.read.parquet(f"{root.rstrip('/')}/{output}")
-    try:
-        marks = spark.read.schema("committed bigint, at timestamp").json(f"{root.rstrip('/')}/{COMMITS}")
-    except Exception:  # no batch committed yet
+    if last_committed(spark, root) is None:
         return rows.where(F.lit(False)).drop("batch")
-    committed = marks.select(F.col("committed").alias("batch")).distinct()
-    return rows.join(F.broadcast(committed), on="batch", how="left_semi").drop("batch")
+    marks = spark.read.schema("committed bigint, at timestamp").json(f"{root.rstrip('/')}/{COMMITS}")
+    return rows.join(marks.select(F.col("committed").alias("batch")), on="batch", how="left_semi").drop("batch")
 
 
 def last_committed(spark: SparkSession, root: str, before: int | None = None) -> int | None:

@@ -17,13 +17,14 @@ from pyspark.sql import types as T
 from eventflow.plans.clicks import CLICK_COLUMNS, UNKNOWN, region_or_unknown, sum_valid_clicks_per_region
 from eventflow.sinks.commits import last_committed, read_committed, write_batch
 from eventflow.sinks.store import lookup, upsert
-from eventflow.streaming.joins import DEFAULT_GRACE_SECONDS, asof_join_stream
+from eventflow.sources.topics import distinct_records
+from eventflow.streaming.joins import asof_join_stream
 from eventflow.streaming.marks import advance, fresh, marks_schema
 from eventflow.streaming.runner import run_available
 
 
 def run_clicks_per_region_stream(spark: SparkSession, clicks: DataFrame, regions: DataFrame, *, root: str,
-                                 checkpoint: str, grace_seconds: int = DEFAULT_GRACE_SECONDS) -> None:
+                                 checkpoint: str) -> None:
     """Process the available micro-batches of the click and region streams."""
     def outputs(joined: DataFrame) -> dict[str, DataFrame]:
         enriched = joined.select(*CLICK_COLUMNS, region_or_unknown().alias("region"))
@@ -32,7 +33,7 @@ def run_clicks_per_region_stream(spark: SparkSession, clicks: DataFrame, regions
     asof_join_stream(spark, clicks.select(*CLICK_COLUMNS),
                      regions.select("partition", "offset", "ts", "user", "region"),
                      by="user", time="ts", values=["region"], root=root, checkpoint=checkpoint,
-                     grace_seconds=grace_seconds, outputs=outputs)
+                     outputs=outputs)
 
 
 def streamed_clicks(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +82,7 @@ def run_clicks_current_region_stream(spark: SparkSession, clicks: DataFrame, reg
             schema = marks_schema(evs.schema)
             marks = (spark.createDataFrame([], schema) if prev is None
                      else spark.read.schema(schema).parquet(f"{root}/marks/batch={prev}"))
-            new_clicks = fresh(evs.where(F.col("user").isNotNull()), marks)
+            new_clicks = distinct_records(fresh(evs.where(F.col("user").isNotNull()), marks))
             table = lookup(spark, store, new_clicks, keys=["user"], schema=REGION_DOCS, buckets=buckets)
             enriched = (new_clicks.join(table.select("user", F.col("region").alias("_region")), on="user",
                                         how="left")

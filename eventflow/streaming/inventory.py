@@ -1,11 +1,12 @@
 """The inventory fold as a stateful stream.
 
-State per product code is (count, partition and offset of the last applied
-update).  Updates of one code arrive in offset order (a code lives in one
-partition), so an update at or below the last applied position is a copy and
-is skipped: a copy in a later micro-batch never applies twice, and a restart
-from the checkpoint resumes with the saved counts.  Each micro-batch
-publishes the counts it changed and quarantines its invalid updates.
+Updates apply in (partition, offset) order, whatever the order in which
+partitions arrive.  So the state is kept per product code and partition: what the
+partition's updates do to any count (replace it, or add to it), the amount, and
+the last applied offset.  A partition delivers in offset order, so an update at or
+below that offset is a copy and is skipped.  Readers combine a product's
+partitions in order.  Each micro-batch publishes the effects it changed, the valid
+updates and the quarantined ones.
 """
 
 from __future__ import annotations
@@ -14,92 +15,96 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eventflow.operators.aggregates import latest_by_key
-from eventflow.operators.folds import reset_step
 from eventflow.plans.inventory import DECREMENT, REPLACE, update_error
 from eventflow.sinks.topics import publish_batch
 from eventflow.streaming.runner import run_available
 
-OUTPUT_SCHEMA = ("kind string, product_code string, count bigint, partition int, offset bigint, "
+OUTPUT_SCHEMA = ("kind string, product_code string, partition int, sets boolean, value bigint, offset bigint, "
                  "action string, delta int, reason string")
-STATE_SCHEMA = "count long, last_partition int, last_offset long"
+STATE_SCHEMA = "sets boolean, value long, last_offset long"
 
 
-def balances(state: int, resets: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """The state right after each of the ordered updates, from ``state``."""
+def effects(sets: bool, value: int, resets: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What a partition's updates do to a count, right after each of the given ones: whether they
+    replace it, and the amount they then set or add. Before them it was ``sets`` and ``value``."""
     segment = np.cumsum(resets)
     running = pd.Series(amounts).groupby(segment).cumsum().to_numpy()
-    return np.where(segment == 0, state + running, running).astype("int64")
+    return sets | (segment > 0), np.where(segment == 0, value + running, running).astype("int64")
 
 
 def _fold(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    (code,) = key
-    count, last_p, last_o = state.get if state.exists else (0, -1, -1)
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["partition", "offset"]).drop_duplicates(["partition", "offset"])
-    new = (rows["partition"] > last_p) | ((rows["partition"] == last_p) & (rows["offset"] > last_o))
-    rows = rows[new]
+    code, partition = key
+    sets, value, last = state.get if state.exists else (False, 0, -1)
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("offset").drop_duplicates("offset")
+    rows = rows[rows["offset"] > last]
     if rows.empty:
         return
-    bad = rows[rows["reason"].notna()]
+    out = [rows[rows["reason"].notna()].assign(kind="reject")]
     good = rows[rows["reason"].isna()]
-    out = []
     if not good.empty:
-        action = good["action"].to_numpy()
         delta = good["delta"].to_numpy(dtype="int64")
-        resets, amounts = action == REPLACE, np.where(action == DECREMENT, -delta, delta)
-        out.append(good.assign(kind="change", product_code=code,
-                               count=balances(count, resets, amounts)))
-        count = reset_step(count, resets, amounts)
-        out.append(pd.DataFrame({"kind": ["count"], "product_code": [code], "count": [count]}))
-    if not bad.empty:
-        out.append(bad.assign(kind="reject", product_code=code, count=None))
-    last = rows.iloc[-1]
-    state.update((int(count), int(last["partition"]), int(last["offset"])))
-    yield pd.concat(out, ignore_index=True).reindex(
-        columns=["kind", "product_code", "count", "partition", "offset", "action", "delta", "reason"])
+        after = effects(sets, value, (good["action"] == REPLACE).to_numpy(), np.where(good["action"] == DECREMENT, -delta, delta))
+        out.append(good.assign(kind="change", sets=after[0], value=after[1]))
+        sets, value = bool(after[0][-1]), int(after[1][-1])
+        out.append(pd.DataFrame({"kind": ["effect"], "sets": [sets], "value": [value]}))
+    state.update((sets, value, int(rows["offset"].iloc[-1])))
+    yield pd.concat([x for x in out if not x.empty], ignore_index=True).assign(product_code=code, partition=partition).reindex(
+        columns=["kind", "product_code", "partition", "sets", "value", "offset", "action", "delta", "reason"])
 
 
 def inventory_fold_stream(updates: DataFrame) -> DataFrame:
-    """Updated counts (``kind='count'``), the balance after each valid update
-    (``kind='change'``) and quarantined updates (``kind='reject'``) per
-    micro-batch of an update stream."""
+    """Per micro-batch of an update stream: the effect of each product and partition that changed
+    (``kind='effect'``), the effect right after each valid update (``kind='change'``) and
+    quarantined updates (``kind='reject'``)."""
     checked = (updates.where(F.col("product_code").isNotNull())
-               .select("product_code", "partition", "offset", "action", "delta",
-                       update_error().alias("reason")))
-    return checked.groupBy("product_code").applyInPandasWithState(
+               .select("product_code", "partition", "offset", "action", "delta", update_error().alias("reason")))
+    return checked.groupBy("product_code", "partition").applyInPandasWithState(
         _fold, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def run_inventory_stream(spark: SparkSession, updates: DataFrame, out: str, checkpoint: str) -> None:
-    """Process the available updates; publish changed counts keyed by product
-    and the quarantined updates, one folder per micro-batch."""
+    """Process the available updates; publish effects, valid updates and
+    quarantined updates, one folder per micro-batch."""
+    outputs = {
+        "effects": ("effect", ["product_code", "partition", "sets", "value"]),
+        "changelog": ("change", ["product_code", "partition", "offset", "action", "delta", "sets", "value"]),
+        "quarantine": ("reject", ["product_code", "partition", "offset", "action", "delta", "reason"]),
+    }
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        counts = batch.where(F.col("kind") == "count").select("product_code", "count")
-        rejects = batch.where(F.col("kind") == "reject").drop("kind", "count")
-        changes = batch.where(F.col("kind") == "change").select(
-            "product_code", "partition", "offset", "action", "delta", "count")
-        publish_batch(counts, f"{out}/counts", writer="inventory", batch_id=batch_id)
-        publish_batch(changes, f"{out}/changelog", writer="inventory", batch_id=batch_id)
-        publish_batch(rejects, f"{out}/quarantine", writer="inventory", batch_id=batch_id)
+        for folder, (kind, columns) in outputs.items():
+            publish_batch(batch.where(F.col("kind") == kind).select(columns), f"{out}/{folder}", writer="inventory", batch_id=batch_id)
         batch.unpersist()
 
     run_available(inventory_fold_stream(updates), checkpoint=checkpoint, foreach_batch=publish,
                   output_mode="update")
 
 
+def _partition_counts(spark: SparkSession, out: str) -> DataFrame:
+    """product_code, partition, count after it, and ``before``, the count that its updates start from."""
+    latest = spark.read.parquet(f"{out}/effects").groupBy("product_code", "partition").agg(
+        F.max_by(F.struct("sets", "value"), "batch").alias("effect")).select("product_code", "partition", "effect.*")
+    # A product's partitions: at most as many rows as the topic has partitions.
+    order = Window.partitionBy("product_code").orderBy("partition")
+    latest = latest.withColumn("segment", F.sum(F.col("sets").cast("int")).over(order))
+    inside = Window.partitionBy("product_code", "segment").orderBy("partition")
+    counts = latest.withColumn("count", F.sum("value").over(inside))
+    return counts.select("product_code", "partition", "count", F.coalesce(F.lag("count").over(order), F.lit(0)).alias("before"))
+
+
 def published_changelog(spark: SparkSession, out: str) -> DataFrame:
     """Every valid update with the balance right after it."""
-    return spark.read.parquet(f"{out}/changelog").drop("writer", "batch")
+    changes = spark.read.parquet(f"{out}/changelog")
+    before = _partition_counts(spark, out).select("product_code", "partition", "before")
+    count = F.col("value") + F.when(F.col("sets"), F.lit(0)).otherwise(F.col("before"))
+    return changes.join(before, ["product_code", "partition"]).select("product_code", "partition", "offset", "action", "delta", count.alias("count"))
 
 
 def published_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The current count per product: its latest published update."""
-    counts = spark.read.parquet(f"{out}/counts")
-    return latest_by_key(counts, key="product_code", order=["batch"], values=["count"]) \
-        .select("product_code", "count")
+    """The current count per product."""
+    return _partition_counts(spark, out).groupBy("product_code").agg(F.max_by("count", "partition").alias("count"))

@@ -15,19 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def run_available(stream: DataFrame, *, checkpoint: str, foreach_batch: Callable[[DataFrame, int], None],
-                  output_mode: str = "append", name: str | None = None, timeout_s: float = 1800) -> None:
+                  output_mode: str = "append", name: str | None = None) -> None:
     """Process all available input of ``stream`` through ``foreach_batch`` and stop."""
     writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(foreach_batch).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
     query = writer.start()
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"streaming query {name or query.id} did not finish")
-    if query.exception() is not None:
-        raise query.exception()
+    query.awaitTermination()  # raises what the query failed with
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, *, max_files_per_trigger: int | None = None,

@@ -1,24 +1,10 @@
 import hashlib
 import os
-import struct
 
 from eventflow.plans import images
 from oracle import assert_same
 
 
-def jpeg_size(data: bytes) -> tuple[int, int]:
-    """Width and height from the first start-of-frame marker of a JPEG."""
-    assert data[:2] == b"\xff\xd8"
-    i = 2
-    while i < len(data):
-        marker, length = data[i + 1], struct.unpack(">H", data[i + 2:i + 4])[0]
-        if marker in (0xC0, 0xC1, 0xC2):
-            h, w = struct.unpack(">HH", data[i + 5:i + 9])
-            return w, h
-        i += 2 + length
-    raise AssertionError("no frame header")
-
-
 def test_sequence_names(spark, sf001, duck_sf001):
     assert_same(images.sequence_names(spark, sf001), duck_sf001, images.SEQUENCE_NAMES_SQL)
 
@@ -34,28 +20,3 @@ def test_named_file_sink(spark, odd, duck_odd, scratch_dir):
     for row in df.collect():
         with open(os.path.join(out, row.file_name), "rb") as fh:
             assert hashlib.md5(fh.read()).hexdigest() == row.md5
-
-
-def test_thumbnails_are_100_square_jpegs(spark, odd, scratch_dir):
-    out = os.path.join(scratch_dir, "thumbs")
-    rows = images.thumbnail_images(spark, odd, out=out).collect()
-    assert rows
-    ns = sorted(int(r.file_name[len("thumbnail-"):-len(".jpg")]) for r in rows)
-    assert ns == list(range(1, len(rows) + 1))
-    for r in rows:
-        assert jpeg_size(bytes(r.jpeg)) == (100, 100)
-        with open(os.path.join(out, r.file_name), "rb") as fh:
-            assert fh.read() == bytes(r.jpeg)
-
-
-def test_undecodable_images_are_rejected(spark, odd):
-    good = images._images(spark, odd).orderBy("image_id").first()
-    data = bytes(good.content)
-    # Made-up broken uploads: truncated, empty, missing and a bare GIF header.
-    bad = [(901, data[: len(data) // 3]), (902, b""), (903, None), (904, b"GIF89a")]
-    rows = [(good.image_id, data)] + bad
-    df = spark.createDataFrame([(i, "x.png", "image/png", c, good.received_at) for i, c in rows],
-                               "image_id long, file_name string, content_type string, content binary, "
-                               "received_at timestamp")
-    rejected = {r.image_id for r in images.rejected_images(df).collect()}
-    assert rejected == {901, 902, 903, 904}

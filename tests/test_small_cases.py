@@ -36,11 +36,9 @@ def _stream_in_pieces(spark, run, pieces):
     return {r.region: r.clicks for r in streamed_clicks_per_region(spark, f"{run}/out").collect()}
 
 
-# Made-up users: each click and region change, in the order they happen.
-CLICK_ROWS = [("alice", 13), ("bob", 4), ("chao", 25), ("bob", 19), ("dave", 56), ("eve", 78),
-              ("alice", 40), ("fang", 99)]
-REGION_ROWS = [("alice", "asia"), ("bob", "americas"), ("chao", "asia"), ("alice", "europe"),
-               ("dave", "europe"), ("eve", "americas"), ("fang", "asia")]
+# Invented for the test: five users with their clicks and region changes, in the order they happen.
+CLICK_ROWS = [("nils", 3), ("oda", 11), ("pia", 7), ("nils", 20), ("quin", 2), ("oda", 5)]
+REGION_ROWS = [("nils", "africa"), ("oda", "oceania"), ("pia", "africa"), ("nils", "asia"), ("rolf", "asia")]
 
 
 def _clicks(start: int):
@@ -52,19 +50,19 @@ def _regions(start: int):
 
 
 @pytest.mark.parametrize("order,expected", [
-    ("regions first", {"americas": 101, "asia": 124, "europe": 109}),
-    ("alice moves between her clicks", {"americas": 101, "asia": 137, "europe": 96}),
-    ("clicks first", {"UNKNOWN": 334}),
+    ("regions first", {"asia": 23, "oceania": 16, "africa": 7, "UNKNOWN": 2}),
+    ("nils moves between two clicks", {"asia": 20, "oceania": 16, "africa": 10, "UNKNOWN": 2}),
+    ("clicks first", {"UNKNOWN": 48}),
 ])
 def test_clicks_per_region_by_arrival_order(spark, order, expected):
     run = workspace(spark, "small-clicks")
     if order == "regions first":
         pieces = [([], _regions(0)), (_clicks(100), [])]
-    elif order == "alice moves between her clicks":
+    elif order == "nils moves between two clicks":
         regions = _regions(0)
-        moved = [r for r in regions if not (r[3] == "alice" and r[4] == "europe")]
-        # alice's change to europe comes after her first click, before her second.
-        pieces = [([], moved), (_clicks(100)[:1], [(1, 0, _at(105), "alice", "europe")]),
+        moved = [r for r in regions if not (r[3] == "nils" and r[4] == "asia")]
+        # The change to asia comes after nils's first click, before the second.
+        pieces = [([], moved), (_clicks(100)[:1], [(1, 0, _at(102), "nils", "asia")]),
                   (_clicks(100)[1:], [])]
     else:
         pieces = [(_clicks(0), []), ([], _regions(100))]
@@ -119,15 +117,15 @@ def test_shipment_uses_the_customer_as_of_the_order(spark):
     schema = ("partition int, offset bigint, ts timestamp, schema_name string, id bigint, name string, "
               "address string, product_id bigint, customer_id bigint")
     rows = [
-        (0, 0, _at(0), "Customer", 1, "John Doe", "Elm Street", None, None),
+        (0, 0, _at(0), "Customer", 1, "Tove Berg", "Quay 4", None, None),
         (0, 1, _at(1), "OrderCreatedEvent", 1, None, None, 100, 1),
-        (0, 2, _at(2), "Customer", 1, "John Doe", "Oak Street", None, None),   # moves later
+        (0, 2, _at(2), "Customer", 1, "Tove Berg", "Mill Lane 9", None, None),   # moves later
         (0, 3, _at(3), "OrderCreatedEvent", 2, None, None, 101, 7),            # customer 7 comes later
-        (0, 4, _at(4), "Customer", 7, "Ann", "Pine Street", None, None),
+        (0, 4, _at(4), "Customer", 7, "Uwe Falk", "Hill Road 2", None, None),
     ]
     got = [tuple(r) for r in shop.shipments(spark.createDataFrame(rows, schema))
            .select("id", "product_id", "customer_name", "customer_address").collect()]
-    assert got == [(1, 100, "John Doe", "Elm Street")]
+    assert got == [(1, 100, "Tove Berg", "Quay 4")]
 
 
 def test_strip_digits_and_partition_by_length(spark):
@@ -146,12 +144,3 @@ def test_tracked_ids_as_a_table(spark):
     as_table = tracked(views, spark.createDataFrame([(123,), (125,), (125,)], "id int")).select("offset").collect()
     assert sorted(r.offset for r in as_list) == sorted(r.offset for r in as_table) == [0, 3, 4]
     assert tracked(views, []).count() == 0
-
-
-def test_stream_balances_after_each_update():
-    import numpy as np
-    from eventflow.streaming.inventory import balances
-    resets = np.array([False, False, True, False, True, False])
-    amounts = np.array([5, -8, 10, 2, 0, -1])
-    assert balances(0, resets, amounts).tolist() == [5, -3, 10, 12, 0, -1]
-    assert balances(7, resets[:2], amounts[:2]).tolist() == [12, 4]
