@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from eventflow.llm.shingles import BYTES, in_runs, word_hashes
 from eventflow.llm.tables import stored
 
-SLOTS = 1 << 21
+SLOTS = 1 << 20
 DISCOUNT = 2.5
 #: Each example is scored by models of the other parts.
 PARTS = 3
@@ -75,10 +74,10 @@ def log_ratios(counts: np.ndarray) -> np.ndarray:
         return np.zeros(counts.shape[1], np.float32)
     spread = np.minimum(counts, DISCOUNT).sum(axis=1, keepdims=True) / totals
     shared = counts.sum(axis=0) / totals.sum()
-    seen = shared > 0
+    known = np.flatnonzero(counts.max(axis=0) > DISCOUNT)  # for all others, both counts are discounted away
     ratio = np.zeros(counts.shape[1], np.float32)
-    ordinary, toxic = np.maximum(counts[:, seen] - DISCOUNT, 0) / totals / shared[seen] + spread
-    ratio[seen] = np.log(toxic / ordinary) - np.log(spread[1] / spread[0])
+    ordinary, toxic = np.maximum(counts[:, known] - DISCOUNT, 0) / totals / shared[known] + spread
+    ratio[known] = np.log(toxic / ordinary) - np.log(spread[1] / spread[0])
     return ratio
 
 
@@ -139,8 +138,9 @@ def toxicity_scores(docs: DataFrame, examples: DataFrame) -> DataFrame:
     counts = examples.select("text", "kind").mapInArrow(_count, "slot int, kind int, documents long")
     counts = stored(counts.groupBy("slot", "kind").agg(F.sum("documents").cast("int").alias("documents")), "word-counts")
     table = np.zeros((PARTS, 2, SLOTS), np.int32)
-    rows: pd.DataFrame = counts.toPandas()  # at most SLOTS * PARTS * 2 rows of 12 bytes
-    table[rows["kind"] // 2, rows["kind"] % 2, rows["slot"]] = rows["documents"]
+    for batch in counts.toArrow().to_batches():  # at most SLOTS * PARTS * 2 rows of 12 bytes
+        slot, kind, documents = (batch.column(c).to_numpy() for c in ("slot", "kind", "documents"))
+        table[kind // 2, kind % 2, slot] = documents
     whole = table.sum(axis=0)
     models = spark.sparkContext.broadcast([log_ratios(whole), *(log_ratios(whole - own) for own in table)])
 
