@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, root) and returns a DataFrame, which is written as
 Parquet and read again as the next stage's ``docs``.  ``root`` is the folder of
-tables.  All stages but the last return the columns of ``docs``.
+tables.  All stages but the last return the columns of ``docs``.  Lists of ids grow
+with the corpus, so they are joined by shuffle and never broadcast.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def clean(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def deduplicate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates."""
     dropped = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -46,7 +47,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
     copies = mixed_documents(docs).where("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
+    return docs.join(copies.hint("merge"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
