@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from hashlib import blake2b
+from hashlib import blake2b, shake_256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,15 +48,19 @@ def _offset(key: bytes, *parts: object) -> int:
 def permuted(symbols: list[int], sizes: list[int], key: bytes, kind: str) -> list[int]:
     """A keyed permutation without fixed points of all rows of symbols with ``0 <= symbols[i] < sizes[i]``.
 
-    Each step adds to one symbol an offset that depends on all others, which can be
-    undone.  Doing the steps, moving one symbol on, and undoing them can
-    be undone too and never gives the row itself.
+    Each step adds to the symbols of one half offsets that depend on the other half,
+    which can be undone.  Doing the steps, moving one symbol on, and undoing them can
+    be undone too and never gives the row itself.  The time grows with the row's length.
     """
-    row = list(symbols)
-    steps = [(r, i) for r in range(ROUNDS) for i in range(len(row))]
+    row, middle = list(symbols), len(symbols) // 2
+    halves = slice(0, middle), slice(middle, None)
+    steps = [(r, i) for r in range(ROUNDS) for i in (0, 1)]
 
     def turn(r: int, i: int, sign: int) -> None:
-        row[i] = (row[i] + sign * _offset(key, kind, sizes, r, i, row[:i], row[i + 1:])) % sizes[i]
+        seed = blake2b(repr((kind, sizes, r, i, row[halves[1 - i]])).encode(), key=key).digest()
+        own, own_sizes = row[halves[i]], sizes[halves[i]]
+        offsets = memoryview(shake_256(seed).digest(4 * len(own))).cast("I")
+        row[halves[i]] = [(x + sign * offset) % size for x, offset, size in zip(own, offsets, own_sizes, strict=True)]
 
     for r, i in steps:
         turn(r, i, 1)
@@ -125,9 +129,10 @@ def replace_entities(text: str, key: bytes) -> tuple[str, int]:
     if "@" in text:
         text = EMAIL.sub(lambda m: put("email", m[0]), text)
     text = NUMBER.sub(lambda m: put(m.lastgroup, m[0]), text)
-    if names := {part for m in NAMED.finditer(text) for part in re.split(r"[-\x20]", m[1]) if part[0].isupper()}:
-        words = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
-        text = re.sub(rf"(?<!\w)(?:{words})(?!\w)", lambda m: put("name", m[0]), text)
+    named = {part for m in NAMED.finditer(text) for part in re.split(r"[-\x20]", m[1]) if part[0].isupper()}
+    if names := named.difference(TITLES.split("|")):
+        initials = "".join(sorted({name[0] for name in names}))
+        text = re.sub(rf"(?<!\w)[{initials}][^\W\d_]+(?!\w)", lambda m: put("name", m[0]) if m[0] in names else m[0], text)
     return text, count
 
 

@@ -92,6 +92,12 @@ def test_surrogates_keep_type_format_and_identity():
     assert len({surrogate("card", f"411111111111{i:04}", b"key") for i in range(2000)}) == 2000
 
 
+def test_long_entities_and_many_names_are_replaced():
+    text = "x" * 50_000 + "@mail.org, Mr " + "Ab" * 20_000 + " ".join(f" Ms Q{'abcdefghij'[i % 10] * (2 + i // 10)}" for i in range(500))
+    new, count = replace_entities(text, b"key")
+    assert count == 502 and len(new) == len(text) and new.endswith("j") and new != text
+
+
 def test_surrogates_keep_all_columns(odd_rows, empty):
     out = with_surrogates(odd_rows, b"key")
     assert out.columns == [*odd_rows.columns, "n_replaced"]
