@@ -20,6 +20,8 @@ from eventflow.llm.tables import stored
 
 #: Ranges into which each step divides the hashes.
 RANGES = 1 << 12
+#: Parts over which the documents of one source are spread when they are joined with their source's row.
+PARTS = 64
 MOST_COPIES = 3
 
 
@@ -69,6 +71,12 @@ def _same_source(docs: DataFrame, other: DataFrame, *more: Column, how: str = "i
     return docs.join(other, condition, how).drop("of")
 
 
+def _with_source(docs: DataFrame, sources: DataFrame, *more: Column) -> DataFrame:
+    """Documents with the columns of their source; one that holds most documents doesn't end in one task."""
+    sources = sources.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return _same_source(docs, sources, F.pmod("place", F.lit(PARTS)) == F.col("copy"), *more).drop("copy")
+
+
 def _limits(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     """(source, limit, taken): documents whose place lies below ``limit`` have ``taken`` words, about the budget."""
     coarse, fine = F.shiftright("place", 12), F.col("place").bitwiseAND(RANGES - 1)
@@ -76,7 +84,7 @@ def _limits(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     sums = _same_source(sums, budgets.select("source", "budget"))
     total = sums.groupBy("source").agg(F.sum("words").alias("total"))
     first = _crossed(sums, "coarse").select("source", F.col("coarse").alias("crossed"), "budget")
-    sums = (_same_source(sized, first, coarse == F.col("crossed")).groupBy("source", "crossed", "budget", fine.alias("fine"))
+    sums = (_with_source(sized, first, coarse == F.col("crossed")).groupBy("source", "crossed", "budget", fine.alias("fine"))
             .agg(F.sum("size").alias("words")))
     second = _same_source(_crossed(sums, "fine").withColumnRenamed("budget", "left"), first.select("source", "crossed"))
     # The last range is taken if that comes nearer to the budget than leaving it.
@@ -111,7 +119,7 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
     mean = sized.groupBy("source").agg(F.avg("size").alias("mean"))
     targets = stored(_same_source(targets.withColumn("rest", rest), mean), "targets")
 
-    sized = _same_source(sized, targets.select("source", "mean")).withColumn("long", F.col("size") > F.col("mean")).drop("mean")
+    sized = _with_source(sized, targets.select("source", "mean")).withColumn("long", F.col("size") > F.col("mean")).drop("mean")
     longer, shorter = sized.where("long"), sized.where("not long")
     part = longer.groupBy("source").agg(F.sum("size").alias("words"))
     budgets = _same_source(targets, part).withColumn("budget", F.col("rest") * F.col("words") / F.col("source_size"))
@@ -122,5 +130,5 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
     plan = _same_source(targets, long_limits.select("source", F.col("limit").alias("long_limit")), how="left")
     plan = _same_source(plan, short_limits.select("source", F.col("limit").alias("short_limit")), how="left")
     limit = F.coalesce(F.when(F.col("long"), F.col("long_limit")).otherwise(F.col("short_limit")), F.lit(0))
-    return (_same_source(sized, plan.select("source", "source_size", "target", "whole", "long_limit", "short_limit"))
+    return (_with_source(sized, plan.select("source", "source_size", "target", "whole", "long_limit", "short_limit"))
             .select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + (F.col("place") < limit).cast("long")).alias("copies")))
