@@ -46,13 +46,13 @@ class WordIds:
         settings = json.loads(self.tokenizer.to_str()) | {"normalizer": None, "added_tokens": []}
         settings["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
         self.letters = Tokenizer.from_str(json.dumps(settings))
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = {b"": b""}
 
     def _learn(self, words: set[bytes]) -> None:
         plain = [m for w in words if (m := PLAIN.fullmatch(w))]
-        parts = set().union(*(m.groups() for m in plain)) - {b""}
-        ids = {b"": b""} | _ids(self.letters, parts)
-        self.known.update((m[0], ids[m[1]] + ids[m[2]]) for m in plain)
+        # Most letters were met before with another mark or none.
+        self.known |= _ids(self.letters, set().union(*(m.groups() for m in plain)).difference(self.known))
+        self.known.update((m[0], self.known[m[1]] + self.known[m[2]]) for m in plain)
         self.known.update(_ids(self.tokenizer, words.difference(self.known)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -61,12 +61,11 @@ class WordIds:
         # The vocabulary is lower-case; only the names of special tokens, as in <|name|>, keep their case.
         words = [(text if b"<|" in text else text.lower()).split() for text in raw]
         used = set().union(*words)
-        self._learn(missing := used.difference(self.known))
+        self._learn(used.difference(self.known))
         ids = self.known.__getitem__
         found = [b"".join(map(ids, own)) for own in words]
-        if len(self.known) > MOST_WORDS:
-            for word in missing:
-                del self.known[word]
+        while len(self.known) > MOST_WORDS:
+            self.known.popitem()  # the latest
         return found
 
 
