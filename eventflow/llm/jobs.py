@@ -107,6 +107,5 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == HELD_OUT
     docs = _documents(spark, root).select("doc_id", "text")
     labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out).select("doc_id", "toxic")
-    examples = docs.join(labels.hint("merge"), "doc_id")  # labels grow with the corpus, so they are never broadcast
-    return toxicity_scores(docs, examples).select(
+    return toxicity_scores(docs, labels).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

@@ -6,12 +6,15 @@ import base64
 import gzip
 import random
 from collections import defaultdict
+from itertools import product
 from urllib.parse import quote
 
+import numpy as np
 import pytest
 
 from eventflow.llm.mixing import mixed_documents
 from eventflow.llm.secret_scan import find_secrets, secrets
+from eventflow.llm.shingles import word_hashes
 from eventflow.llm.surrogates import permuted, replace_entities, surrogate, with_surrogates
 from eventflow.llm.toxicity import toxicity_scores
 
@@ -59,6 +62,22 @@ def test_toxic_words_are_learnt(spark, empty):
     assert toxicity_scores(empty, docs).count() == 0
 
 
+def test_words_with_partly_equal_hashes_stay_apart(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(w) for w in product(letters, letters, letters)]
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    by_end = defaultdict(list)
+    for word, h in zip(words, word_hashes(data, np.array([0, len(data)]))[0].tolist(), strict=True):
+        by_end[h % (1 << 20)].append(word)
+    pairs = [p[:2] for p in by_end.values() if len(p) > 1][:40]
+    toxic, ordinary = [p[0] for p in pairs], [p[1] for p in pairs]
+    rng = random.Random(7)
+    rows = [(i, " ".join(rng.sample(ordinary, 20) + (rng.sample(toxic, 3) if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity_scores(docs, docs.where("doc_id < 400")).collect()}
+    assert all((scores[i] >= 0.3) == bool(is_toxic) for i, _, is_toxic in rows[400:])
+
+
 def test_secrets_in_nested_layers():
     secret = "password=hunter2hunter2"
     packed = base64.b64encode(gzip.compress(secret.encode(), mtime=0)).decode()
