@@ -30,6 +30,10 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: ASCII text in UTF-16, at any offset and in either byte order.
+WIDE = re.compile(rb"(?:[\x01-\x7f]\x00){4,}")
+#: Any part of a secret, or of an encoded one, has so many ASCII characters in a row; other data is left encoded.
+ASCII_RUN = re.compile(rb"[\t\n\r -~]{6}")
 #: Bytes that one piece of compressed data may expand to, against decompression bombs; the rest of it isn't scanned.
 MOST_EXPANDED = 1 << 26
 
@@ -61,19 +65,23 @@ def scan(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def _readable(data: bytes) -> str | None:
-    """Data as text, after decompression if it is compressed; None if it isn't text."""
+    """Data as text, after decompression if it is compressed; None if nothing in it can belong to a secret.
+
+    Secrets are ASCII, so they are readable whatever bytes stand around them.
+    """
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] << 8 | data[1]) % 31 == 0:
         try:
             data = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, MOST_EXPANDED)
         except zlib.error:
             pass
-        text = data.decode("utf-8", "ignore")
-    else:
-        try:
-            text = data.decode()
-        except UnicodeDecodeError:
-            return None
-    return text if text and all(c.isprintable() or c.isspace() for c in text) else None
+    if b"\0" in data:
+        data = WIDE.sub(lambda m: m[0][::2], data)
+    if not ASCII_RUN.search(data):
+        return None
+    try:
+        return data.decode()
+    except UnicodeDecodeError:
+        return data.decode("latin-1")
 
 
 def _unescape_unicode(run: str) -> str:

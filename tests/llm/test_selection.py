@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import gzip
+import io
 import random
+import tarfile
 from collections import defaultdict
 from itertools import product
 from urllib.parse import quote
@@ -88,6 +90,19 @@ def test_secrets_in_nested_layers():
     assert [s[:3] for s in find_secrets("secret = secret=abc token=" + "0f" * 16)] == [("assign", 0, 19), ("assign", 20, 58), ("hex", 26, 58)]
 
 
+def test_secrets_among_unprintable_characters():
+    secret = "password=hunter2hunter2"
+    archive = io.BytesIO()
+    with tarfile.open(fileobj=archive, mode="w:gz") as tar:
+        info = tarfile.TarInfo("settings")
+        info.size = len(secret)
+        tar.addfile(info, io.BytesIO(secret.encode()))
+    for data in (archive.getvalue(), f"\x1b[31m{secret}\x1b[0m".encode(), secret.encode("utf-16"), secret.encode("utf-16-le"), secret.encode("utf-16-be"),
+                 f"\ufeff{secret}".encode(), f"soft\xadhyphen {secret}\u200b".encode(), f"caf\xe9 {secret}".encode("latin-1")):
+        text = base64.b64encode(data).decode()
+        assert ("assign", 3, 3 + len(text), 1) in find_secrets(f"ab {text} cd")
+
+
 def test_secrets_of_odd_rows(empty, odd_rows):
     assert [r.secrets for r in secrets(odd_rows).collect()] == [[]] * 4
     assert secrets(empty).count() == 0
