@@ -30,6 +30,9 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 over several lines, which may be indented; WRAPPED_LINE finds the lines of a match.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+WRAPPED_LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
 #: ASCII text in UTF-16, at any offset and in either byte order.
 WIDE = re.compile(rb"(?:[\x01-\x7f]\x00){4,}")
 #: Any part of a secret, or of an encoded one, has so many ASCII characters in a row; other data is left encoded.
@@ -96,19 +99,41 @@ def _from_base64(run: str) -> str | None:
     return _readable(base64.b64decode(core.replace("-", "+").replace("_", "/") + "=" * (-len(core) % 4)))
 
 
-DECODERS: tuple[tuple[str, re.Pattern, Callable[[str], str | None]], ...] = (
-    ("%", URL_ESCAPES, lambda run: unquote_to_bytes(run).decode("utf-8", "replace")),
-    ("\\", UNICODE_ESCAPES, _unescape_unicode),
-    ("", BASE64, _from_base64),
+def _each(pattern: re.Pattern, decode: Callable[[str], str | None]) -> Callable[[str], Iterator[tuple[tuple[int, int], str | None]]]:
+    return lambda text: ((m.span(), decode(m[0])) for m in pattern.finditer(text))
+
+
+def _wrapped_base64(text: str) -> Iterator[tuple[tuple[int, int], str | None]]:
+    """Runs of lines of one length, with the shorter line that ends them, decoded as one."""
+    for m in WRAPPED.finditer(text):
+        lines = list(WRAPPED_LINE.finditer(text, *m.span()))
+        first = 0
+        while first < len(lines):
+            size, last = len(lines[first][0]), first
+            while last + 1 < len(lines) and len(lines[last][0]) == size >= len(lines[last + 1][0]):
+                last += 1
+            if last > first:
+                core = "".join(line[0] for line in lines[first:last + 1]).rstrip("=")
+                # The last line may be a word that follows the run; a character too many is part of it.
+                yield (lines[first].start(), lines[last].end()), _from_base64(core[:-1] if len(core) % 4 == 1 else core)
+            first = last + 1
+
+
+#: For each encoding, a character that it needs and what finds its runs: ((start, end), text or None).
+DECODERS: tuple[tuple[str, Callable[[str], Iterator[tuple[tuple[int, int], str | None]]]], ...] = (
+    ("%", _each(URL_ESCAPES, lambda run: unquote_to_bytes(run).decode("utf-8", "replace"))),
+    ("\\", _each(UNICODE_ESCAPES, _unescape_unicode)),
+    ("", _each(BASE64, _from_base64)),
+    ("\n", _wrapped_base64),
 )
 
 
 def unwrapped(layer: Layer) -> Iterator[Layer]:
     """The layer with all runs of one encoding decoded, for each encoding that it has."""
-    for sign, pattern, decode in DECODERS:
+    for sign, runs in DECODERS:
         if sign not in layer.text:
             continue
-        decoded = [(m.span(), text) for m in pattern.finditer(layer.text) if (text := decode(m[0])) is not None]
+        decoded = [(span, text) for span, text in runs(layer.text) if text is not None]
         if not decoded:
             continue
         parts, starts, ends, at = [], [], [], 0

@@ -103,6 +103,18 @@ def test_secrets_among_unprintable_characters():
         assert ("assign", 3, 3 + len(text), 1) in find_secrets(f"ab {text} cd")
 
 
+def test_secrets_in_wrapped_base64():
+    noise = random.Random(2).randbytes(300).hex(" ", 1)
+    plain = f"{'x ' * 25}password=hunter2hunter2 {'y ' * 40}".encode()
+    for data in (plain, gzip.compress(f"{noise} password=hunter2hunter2".encode(), mtime=0)):
+        lines = base64.encodebytes(data).decode().strip()
+        for text in (lines, lines.replace("\n", "\r\n"), lines.replace("\n", "\n    ")):
+            assert ("assign", 4, 4 + len(text), 1) in find_secrets(f"ab:\n{text}\ncd")
+    # Lines that were encoded one by one keep their own findings.
+    one_by_one = [base64.b64encode(f"secret={c * 11}".encode()).decode() for c in "ab"]
+    assert [s[:3] for s in find_secrets("\n".join(one_by_one))][-1] == ("assign", 25, 49)
+
+
 def test_secrets_of_odd_rows(empty, odd_rows):
     assert [r.secrets for r in secrets(odd_rows).collect()] == [[]] * 4
     assert secrets(empty).count() == 0
