@@ -48,6 +48,7 @@ def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
         if len(symbols) < 2:
             break
         pairs = symbols[:-1] << 32 | symbols[1:]
+        # Every document ends with the end id, so no symbol spans two; texts may have that id too.
         pairs[(symbols[:-1] == END_ID) | (symbols[1:] == END_ID)] = -1
         ordered = np.sort(pairs)
         firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
@@ -121,12 +122,14 @@ def _blocks(vocabulary: str, base: int) -> Callable[[Iterator[pa.RecordBatch]],
     def row(number: int, docs: list[int | None], parts: list[bytes]) -> pa.RecordBatch:
         ids = np.frombuffer(b"".join(parts), ID)
         symbols, rules = compress(ids, base)
+        lengths = expansion_lengths(rules, base)
+        ends = np.cumsum(np.append(lengths, 1)[np.where(symbols < base, -1, symbols - base)])
+        token_starts = np.cumsum([0, *(len(p) // ID.itemsize for p in parts)])
         wide = bool(base + len(rules) > 1 << 16)
         value = {
             "part": TaskContext.get().partitionId(), "block": number, "n_tokens": len(ids), "doc_ids": docs,
-            "symbol_starts": np.append(0, np.flatnonzero(symbols == END_ID) + 1).tolist(),
-            "token_starts": np.cumsum([0, *(len(p) // ID.itemsize for p in parts)]).tolist(),
-            "base": base, "rules": rules.astype(ID).tobytes(), "lengths": expansion_lengths(rules, base).astype(ID).tobytes(),
+            "symbol_starts": np.searchsorted(ends, token_starts, "right").tolist(), "token_starts": token_starts.tolist(),
+            "base": base, "rules": rules.astype(ID).tobytes(), "lengths": lengths.astype(ID).tobytes(),
             "symbols": symbols.astype(ID if wide else np.dtype("<u2")).tobytes(), "wide": wide}
         return pa.RecordBatch.from_pylist([value], schema=schema)
 

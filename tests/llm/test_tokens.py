@@ -49,6 +49,17 @@ def test_store_gives_every_document_back(spark, docs, encoded, vocabulary, empty
     assert ids_between(block, block["doc_ids"].index(21), 100, 900).tolist() == encoded[21][100:900]
 
 
+def test_documents_after_one_with_an_inner_end_id(spark, vocabulary):
+    texts = ['{"a":"b"} token = "9233A8"', "the words after it", "and the last words"]
+    ids = [[*e.ids, 1] for e in Tokenizer.from_file(vocabulary).encode_batch(texts, add_special_tokens=False)]
+    assert 1 in ids[0][:-1]
+    path = f"{workspace(spark, 'store-test')}/inner"
+    write_token_store(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), path, vocabulary, 49_408)
+    for block in (b.asDict() for b in spark.read.parquet(path).collect()):
+        for at, doc in enumerate(block["doc_ids"]):
+            assert ids_between(block, at, 0, len(ids[doc])).tolist() == ids[doc]
+
+
 def test_compression_round_trip():
     rng = np.random.default_rng(1)
     for ids in (rng.integers(2, 9, 50_000), np.full(999, 7), np.array([], np.int64), np.tile([5, 6, 7, 1], 500)):
