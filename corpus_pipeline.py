@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.jobs import surrogate_key, word_vocabulary
-from eventflow.llm.mixing import mixed_documents
+from eventflow.llm.mixing import mixed_rows
 from eventflow.llm.near_duplicates import near_duplicate_groups
 from eventflow.llm.packing import packed_sequences
 from eventflow.llm.quality import clean_lines
@@ -46,8 +46,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mixed_documents(docs).where("copies > 0").select("doc_id", "copies").dropDuplicates(["doc_id"])
-    return docs.join(copies.hint("merge"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
+    return mixed_rows(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

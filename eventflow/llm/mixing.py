@@ -98,20 +98,15 @@ def _limits(sized: DataFrame, budgets: DataFrame) -> DataFrame:
                         .when(F.col("budget") > 0, F.col("total")).otherwise(0).alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: int = MOST_COPIES) -> DataFrame:
-    """How often each document is taken so that the sources' words come near their targets.
-
-    ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are
-    ignored.  Returns for each row doc_id, source, size (its words), source_size,
-    target (of its source, in words) and copies (0 to ``most_copies``).  A source's
-    total misses its target by about half a short document at most.  Null texts have
-    size 0, and rows without a source are a source of their own.  Rows that repeat
-    an id, or have none, are taken alike.
-    """
+def _sizes(docs: DataFrame, *more: Column) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     place = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long")), 40)
-    sized = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-                               F.size(word_array(text)).cast("long").alias("size"), place.alias("place")), "sizes")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+                       F.size(word_array(text)).cast("long").alias("size"), place.alias("place"), *more)
+
+
+def _plan(sized: DataFrame, weights: tuple[int, ...], most_copies: int) -> DataFrame:
+    """For each source its size, target, whole copies, and the limits of its longer and shorter documents."""
     targets = _source_targets(sized, list(weights), most_copies)
     whole = F.floor(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0))
     targets = targets.withColumn("whole", F.least(whole, F.lit(most_copies)))
@@ -129,6 +124,30 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_
 
     plan = _same_source(targets, long_limits.select("source", F.col("limit").alias("long_limit")), how="left")
     plan = _same_source(plan, short_limits.select("source", F.col("limit").alias("short_limit")), how="left")
-    limit = F.coalesce(F.when(F.col("long"), F.col("long_limit")).otherwise(F.col("short_limit")), F.lit(0))
-    return (_with_source(sized, plan.select("source", "source_size", "target", "whole", "long_limit", "short_limit"))
-            .select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + (F.col("place") < limit).cast("long")).alias("copies")))
+    return plan.select("source", "source_size", "target", "whole", "mean", "long_limit", "short_limit")
+
+
+def _with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    limit = F.coalesce(F.when(F.col("size") > F.col("mean"), F.col("long_limit")).otherwise(F.col("short_limit")), F.lit(0))
+    return _with_source(sized, plan).withColumn("copies", F.col("whole") + (F.col("place") < limit).cast("long"))
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: int = MOST_COPIES) -> DataFrame:
+    """How often each document is taken so that the sources' words come near their targets.
+
+    ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are
+    ignored.  Returns for each row doc_id, source, size (its words), source_size,
+    target (of its source, in words) and copies (0 to ``most_copies``).  A source's
+    total misses its target by about half a short document at most.  Null texts have
+    size 0, and rows without a source are a source of their own.  Rows that repeat
+    an id, or have none, are taken alike.
+    """
+    sized = stored(_sizes(docs), "sizes")
+    return _with_copies(sized, _plan(sized, weights, most_copies)).select("doc_id", "source", "size", "source_size", "target", "copies")
+
+
+def mixed_rows(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: int = MOST_COPIES) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mixed_documents`` takes it, whether or not its id is missing or repeated."""
+    plan = _plan(stored(_sizes(docs), "sizes"), weights, most_copies)
+    rows = _with_copies(_sizes(docs, F.struct("*").alias("row")), plan).where("copies > 0")
+    return rows.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")

@@ -7,14 +7,14 @@ import gzip
 import io
 import random
 import tarfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
 from urllib.parse import quote
 
 import numpy as np
 import pytest
 
-from eventflow.llm.mixing import mixed_documents
+from eventflow.llm.mixing import mixed_documents, mixed_rows
 from eventflow.llm.secret_scan import find_secrets, secrets
 from eventflow.llm.shingles import word_hashes
 from eventflow.llm.surrogates import permuted, replace_entities, surrogate, with_surrogates
@@ -47,6 +47,13 @@ def test_sources_come_near_their_targets(spark, empty, odd_rows):
     assert mixed_documents(odd_rows).count() == 4
 
 
+def test_mixed_rows_need_no_id_of_their_own(spark):
+    rows = [(None, "one two three", "a", 1), (7, "four five", "a", 2), (7, "six", "b", 3), (8, "seven eight", "b", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size long")
+    taken = Counter(tuple(r) for r in mixed_rows(docs, weights=(1,), most_copies=1).collect())
+    assert taken == Counter(rows)
+
+
 def test_toxic_words_are_learnt(spark, empty):
     rng = random.Random(5)
     plain, bad = [f"plain{i}" for i in range(300)], ["vileword", "nastyword", "foulword"]
