@@ -16,6 +16,7 @@ from eventflow.llm.fingerprints import edited_fingerprints
 from eventflow.llm.mixing import mixed_documents
 from eventflow.llm.near_duplicates import near_duplicate_groups
 from eventflow.llm.packing import packed_sequences
+from eventflow.llm.phrases import collocations
 from eventflow.llm.quality import clean_lines
 from eventflow.llm.secret_scan import KINDS, secrets
 from eventflow.llm.surrogates import with_surrogates
@@ -97,6 +98,11 @@ def personal_data_replaced(spark: SparkSession, root: str) -> DataFrame:
     return with_surrogates(_documents(spark, root), surrogate_key())
 
 
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words stick together best."""
+    return collocations(_documents(spark, root))
+
+
 #: Rows with this remainder of crc32(doc_id) by 4 are never learnt from.
 HELD_OUT = 2
 TOXIC_FROM = 0.3
