@@ -31,7 +31,9 @@ from pyspark.sql import functions as F
 from eventflow.llm.tables import stored
 
 #: Text of a block in bytes; each document counts as DOCUMENT_BYTES more.
-BLOCK_BYTES, DOCUMENT_BYTES = 1 << 24, 64
+BLOCK_BYTES, DOCUMENT_BYTES = 10 << 20, 64
+#: Rows that a task passes on at a time.
+BATCH_ROWS = 1 << 15
 MOST_WORDS = 4
 NO_LANGUAGE = "und"
 
