@@ -28,7 +28,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.tables import stored
+from eventflow.llm.tables import discard, stored
+from eventflow.session import workspace
 
 #: Text of a block in bytes; each document counts as DOCUMENT_BYTES more.
 BLOCK_BYTES, DOCUMENT_BYTES = 10 << 20, 64
@@ -104,11 +105,11 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pair_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(block, places, size, known) to PAIRS: the pairs of frequent phrases that begin at neighbouring positions."""
+    """(block, places, size, known places, their phrases) to PAIRS: the pairs of frequent phrases that begin at neighbouring positions."""
     for batch in batches:
-        for block, packed, size, known in zip(*batch.columns, strict=True):
+        for block, packed, size, *known in zip(*batch.columns, strict=True):
             places = _unpacked(packed.as_py(), size.as_py())
-            at, phrase = (c.to_numpy() for c in known.values.flatten())
+            at, phrase = (k.values.to_numpy() for k in known)
             # Frequent phrases are numbered in the order of their keys, from 1.
             order = np.argsort(phrase)
             number = np.zeros(max(int(places.max(initial=0)), int(at.max())) + 1, np.int64)
@@ -140,9 +141,10 @@ def _frequent(blocks: DataFrame, names: dict[str, str], least: int, name: str) -
 
 def _next_blocks(blocks: DataFrame, frequent: DataFrame) -> DataFrame:
     """Blocks of phrases that are one word longer."""
-    block, place = F.shiftright("key", PLACE_BITS), F.col("key").bitwiseAND((1 << PLACE_BITS) - 1)
-    known = frequent.groupBy(block.alias("block")).agg(F.collect_list(F.struct(place.alias("place"), "phrase")).alias("known"))
-    return stored(blocks.select("block", "places", "size").join(known.hint("merge"), "block").mapInArrow(_pair_blocks, PAIRS), "phrase-blocks")
+    block, place = F.shiftright("key", PLACE_BITS), F.col("key").bitwiseAND((1 << PLACE_BITS) - 1).cast("int")
+    # Both lists get their values row by row, so they have the same order.
+    known = frequent.groupBy(block.alias("block")).agg(F.collect_list(place).alias("known"), F.collect_list("phrase").alias("phrases"))
+    return blocks.where("places is not null").select("block", "places", "size").join(known.hint("merge"), "block").mapInArrow(_pair_blocks, PAIRS)
 
 
 def _with_parts(longer: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -177,8 +179,9 @@ def frequent_phrases(docs: DataFrame, least: int = 30) -> tuple[DataFrame, list[
     frequent = _frequent(blocks, {"langs": "lang", "words": "word"}, least, "phrase-counts")
     none = F.array().cast("array<bigint>")
     found = [frequent.where("key = phrase").select("phrase", "lang", F.col("word").alias("text"), "n", F.col("word").alias("last"), none.alias("heads"), none.alias("tails"))]
-    for _ in range(MOST_WORDS - 1):
-        blocks = _next_blocks(blocks, frequent)
+    for words in range(2, MOST_WORDS + 1):
+        blocks = written(_next_blocks(blocks, frequent), words)
+        discard(spark, f"{path}/{words - 1}")
         frequent = _frequent(blocks, {"firsts": "first", "seconds": "second"}, least, "phrase-counts")
         found.append(stored(_with_parts(frequent.where("key = phrase").select("phrase", "first", "second", "n"), found[-1]), "phrases"))
     return totals, found
