@@ -25,14 +25,14 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm.tables import discard, stored
 from eventflow.session import workspace
 
 #: Text of a block in bytes; each document counts as DOCUMENT_BYTES more.
-BLOCK_BYTES, DOCUMENT_BYTES = 10 << 20, 64
+BLOCK_BYTES, DOCUMENT_BYTES = 1 << 24, 64
 #: Rows that a task passes on at a time.
 BATCH_ROWS = 1 << 15
 MOST_WORDS = 4
@@ -44,8 +44,9 @@ _STOPS = bytes.maketrans(_ENDS, b"." * len(_ENDS))
 
 #: An entry of a block has the key ``block << PLACE_BITS | place``, and a phrase the smallest key of its entries.
 PLACE_BITS, NUMBER_BITS = 31, 10
-WORDS = "block long, places binary, size long, langs array<string>, words array<string>, counts array<long>"
-PAIRS = "block long, places binary, size long, firsts array<long>, seconds array<long>, counts array<long>"
+# A block is one row with its places, and a row for each of its entries.
+BLOCK = "block long, size long, places binary, key long, own long"
+WORDS, PAIRS = f"{BLOCK}, lang string, word string", f"{BLOCK}, first long, second long"
 
 
 def _packed(places: np.ndarray) -> bytes:
@@ -75,18 +76,24 @@ class _Block:
         self.places += [np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)), np.zeros(1, np.uint32)]
         self.size += len(raw) + DOCUMENT_BYTES
 
-    def row(self, number: int) -> pa.RecordBatch:
+    def rows(self, number: int) -> Iterator[pa.RecordBatch]:
         places = np.concatenate(self.places)
         known = sorted((n, lang, word) for lang, own in self.numbers.items() for word, n in own.items() if n)
         counts = np.bincount(places, minlength=len(known) + 1)[1:]
-        lists = [pa.array([[k[1] for k in known]], pa.list_(pa.string())), pa.array([[k[2].decode() for k in known]], pa.list_(pa.string())), _one_list(counts)]
         block = TaskContext.get().partitionId() << NUMBER_BITS | number
-        return pa.RecordBatch.from_arrays([pa.array([block]), pa.array([_packed(places)], pa.binary()), pa.array([len(places)]), *lists],
-                                          names=["block", "places", "size", "langs", "words", "counts"])
+        return _rows(block, places, counts, lang=pa.array([k[1] for k in known], pa.string()), word=pa.array([k[2].decode() for k in known], pa.string()))
 
 
-def _one_list(values: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values.astype(np.int64)))
+def _rows(block: int, places: np.ndarray, counts: np.ndarray, **names: pa.Array) -> Iterator[pa.RecordBatch]:
+    """A block's places and entries; entry ``i`` is called ``i + 1`` in the places."""
+    whole = {"block": pa.array([block]), "size": pa.array([len(places)]), "places": pa.array([_packed(places)], pa.binary())}
+    entries = {"key": pa.array((block << PLACE_BITS) + np.arange(1, len(counts) + 1)), "own": pa.array(counts.astype(np.int64))} | names
+    types = {k: v.type for k, v in (whole | entries).items()}
+    for own in (whole, entries):
+        for first in range(0, len(next(iter(own.values()))), BATCH_ROWS):
+            part = {k: v.slice(first, BATCH_ROWS) for k, v in own.items()}
+            n = len(next(iter(part.values())))
+            yield pa.RecordBatch.from_arrays([part.get(k, pa.nulls(n, t)) for k, t in types.items()], names=list(types))
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,12 +103,12 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in zip(*batch.columns, strict=True):
             block.add(lang.as_py(), text.as_py())
             if block.size >= BLOCK_BYTES:
-                yield block.row(number)
+                yield from block.rows(number)
                 number, block = number + 1, _Block()
                 if number >> NUMBER_BITS:
                     raise ValueError("read the documents in smaller partitions (spark.sql.files.maxPartitionBytes)")
     if block.places:
-        yield block.row(number)
+        yield from block.rows(number)
 
 
 def _pair_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,21 +129,14 @@ def _pair_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places = np.zeros(len(here), np.uint32)
             places[both] = inverse + 1
             keys = np.append(0, phrase[order])
-            yield pa.RecordBatch.from_arrays([pa.array([block.as_py()]), pa.array([_packed(places)], pa.binary()), pa.array([len(places)]),
-                                              *map(_one_list, (keys[pairs >> 32], keys[pairs & 0xFFFFFFFF], counts))],
-                                             names=["block", "places", "size", "firsts", "seconds", "counts"])
+            yield from _rows(block.as_py(), places, counts, first=pa.array(keys[pairs >> 32]), second=pa.array(keys[pairs & 0xFFFFFFFF]))
 
 
-def _frequent(blocks: DataFrame, names: dict[str, str], least: int, name: str) -> DataFrame:
-    """(key, phrase, n, ...): the entries of all blocks that stand for a phrase with at least ``least`` occurrences in all.
-
-    ``names`` maps the lists that name an entry to columns.
-    """
-    entry = F.posexplode(F.arrays_zip(*names, "counts")).alias("place", "entry")
-    entries = blocks.select("block", entry).select(
-        (F.shiftleft("block", PLACE_BITS) + F.col("place") + 1).alias("key"), *(F.col(f"entry.{a}").alias(b) for a, b in names.items()), F.col("entry.counts").alias("own"))
-    same = Window.partitionBy(*names.values())
-    return stored(entries.withColumns({"n": F.sum("own").over(same), "phrase": F.min("key").over(same)}).where(F.col("n") >= least).drop("own"), name)
+def _frequent(blocks: DataFrame, names: list[str], least: int) -> DataFrame:
+    """(key, phrase, n, *names): the entries of all blocks that stand for a phrase with at least ``least`` occurrences in all."""
+    same = Window.partitionBy(*names)
+    entries = blocks.where("key is not null").select("key", *names, F.sum("own").over(same).alias("n"), F.min("key").over(same).alias("phrase"))
+    return stored(entries.where(F.col("n") >= least), "phrase-counts")
 
 
 def _next_blocks(blocks: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -174,15 +174,21 @@ def frequent_phrases(docs: DataFrame, least: int = 30) -> tuple[DataFrame, list[
     ``heads`` and ``tails``, and from two words on the phrases ``first`` and ``second``.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    blocks = stored(texts.mapInArrow(_word_blocks, WORDS), "phrase-blocks")
-    totals = blocks.select(F.explode(F.arrays_zip("langs", "counts")).alias("w")).groupBy(F.col("w.langs").alias("lang")).agg(F.sum("w.counts").alias("words"))
-    frequent = _frequent(blocks, {"langs": "lang", "words": "word"}, least, "phrase-counts")
+    spark, path = docs.sparkSession, workspace(docs.sparkSession, "phrase-blocks")
+
+    def written(blocks: DataFrame, words: int) -> DataFrame:
+        blocks.write.parquet(f"{path}/{words}")
+        return spark.read.schema(blocks.schema).parquet(f"{path}/{words}")
+
+    blocks = written(texts.mapInArrow(_word_blocks, WORDS), 1)
+    totals = stored(blocks.where("key is not null").groupBy("lang").agg(F.sum("own").alias("words")), "words")
+    frequent = _frequent(blocks, ["lang", "word"], least)
     none = F.array().cast("array<bigint>")
     found = [frequent.where("key = phrase").select("phrase", "lang", F.col("word").alias("text"), "n", F.col("word").alias("last"), none.alias("heads"), none.alias("tails"))]
     for words in range(2, MOST_WORDS + 1):
         blocks = written(_next_blocks(blocks, frequent), words)
         discard(spark, f"{path}/{words - 1}")
-        frequent = _frequent(blocks, {"firsts": "first", "seconds": "second"}, least, "phrase-counts")
+        frequent = _frequent(blocks, ["first", "second"], least)
         found.append(stored(_with_parts(frequent.where("key = phrase").select("phrase", "first", "second", "n"), found[-1]), "phrases"))
     return totals, found
 
@@ -204,10 +210,10 @@ def collocations(docs: DataFrame, least: int = 30, most: int = 2000, percent: in
     kept = [_without_extended(t, longer, percent) for t, longer in zip(tables, tables[1:], strict=False)] + tables[-1:]
     exact = lambda c: c.cast("decimal(20,0)")
 
-    def cut(left: F.Column, k: F.Column) -> F.Column:
+    def cut(left: Column, k: Column) -> Column:
         right = F.get(F.reverse("tails"), k)
-        score = F.floor(exact(F.col("n")) * 2_000_000 / (exact(left) + exact(right)))
-        return F.struct(score.cast("long").alias("score"), k.alias("k"), left.alias("l"), right.alias("r"))
+        score = F.call_function("div", exact(F.col("n")) * 2_000_000, exact(left) + exact(right))
+        return F.struct(score.alias("score"), k.alias("k"), left.alias("l"), right.alias("r"))
 
     columns = ["lang", "text", "n", "heads", "tails"]
     every = kept[0].select(columns)
@@ -215,5 +221,5 @@ def collocations(docs: DataFrame, least: int = 30, most: int = 2000, percent: in
         every = every.unionByName(table.select(columns))
     scored = every.select("lang", F.col("text").alias("phrase"), F.col("n").alias("a"), F.array_min(F.transform("heads", cut)).alias("cut")).select("lang", "phrase", "a", "cut.*")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).join(F.broadcast(totals), "lang")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most).join(totals, "lang")
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("words").alias("n"), "score"))
