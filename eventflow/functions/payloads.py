@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,17 +46,28 @@ def _bounded_int(text: Column, pattern: str) -> Column:
     return F.when(as_long.between(_INT_MIN, _INT_MAX), as_long.cast("int"))
 
 
+def _once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once; the optimiser would copy it into every place that uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def int_id(payload: str | Column, field: str = "id") -> Column:
     """An id that is a JSON integer or a string of ASCII digits, as int.
 
-    Surrounding spaces of a string id are ignored; any other form (``123x``,
-    ``12.5``, a string with a sign, a nested value) and values outside the int
-    range give null.
+    The payload must be one JSON object and nothing else.  Surrounding spaces of a
+    string id are ignored, and a repeated field takes its last value; any other form
+    (``123x``, ``12.5``, a string with a sign, a nested value) and values outside the
+    int range give null.
     """
-    value = F.from_json(whole_json(payload), f"`{field}` variant")[field]
-    negative_number = F.schema_of_variant(value) == "BIGINT"
-    text = F.trim(json_field_text(payload, field))
-    return F.when(negative_number | ~text.startswith("-"), _bounded_int(text, "\\A-?[0-9]+\\z"))
+    def number(value: Column) -> Column:
+        kind = F.schema_of_variant(value)
+        whole = F.when(kind == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+        text = F.trim(F.when(kind == "STRING", F.try_variant_get(value, "$", "string")))
+        return F.when(whole.between(_INT_MIN, _INT_MAX), whole.cast("int")).otherwise(_once(text, lambda t: _bounded_int(t, "\\A[0-9]+\\z")))
+
+    # As an array, an object with anything after it has two elements or can't be read.
+    parsed = F.from_json(F.concat(F.lit("["), _col(payload), F.lit("]")), f"array<struct<`{field}`:variant>>")
+    return _once(_once(parsed, lambda p: F.when(F.size(p) == 1, F.get(p, F.lit(0))[field])), number)
 
 
 def parse_int_strict(text: str | Column) -> Column:
