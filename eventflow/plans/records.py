@@ -7,6 +7,8 @@ decode and measure records; payloads are decoded with JVM-side expressions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +45,11 @@ def _text() -> Column:
     return utf8_text("value")
 
 
+def original() -> list[str | Column]:
+    """``keep`` of the jobs below, to carry the original record along with what is made of it."""
+    return ["key", F.col("value").alias("original"), "headers", "timestamp"]
+
+
 # ------------------------------------------------------------ transforms
 
 
@@ -109,34 +116,33 @@ def fan_out(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------- routing
 
 
-def route_by_content(spark: SparkSession, root: str) -> DataFrame:
+def route_by_content(spark: SparkSession, root: str, keep: Sequence[str | Column] = ()) -> DataFrame:
     """words-in records to first-out when the text is exactly ``first``, else second-out."""
-    df = records(spark, root, "words-in").select("partition", "offset", _text().alias("value"))
-    dest = first_match([(F.col("value") == F.lit("first"), FIRST_OUT)], default=SECOND_OUT)
-    return df.select("partition", "offset", dest.alias("destination"), "value")
+    dest = first_match([(_text() == F.lit("first"), FIRST_OUT)], default=SECOND_OUT)
+    return records(spark, root, "words-in").select("partition", "offset", dest.alias("destination"), _text().alias("value"), *keep)
 
 
 def _header_destination() -> Column:
     return F.coalesce(last_header_text("headers", "destination"), F.lit(DEFAULT_DESTINATION))
 
 
-def route_by_header(spark: SparkSession, root: str) -> DataFrame:
+def route_by_header(spark: SparkSession, root: str, keep: Sequence[str | Column] = ()) -> DataFrame:
     """words-in records to the destination named in their ``destination`` header."""
     return records(spark, root, "words-in").select(
-        "partition", "offset", _header_destination().alias("destination"), _text().alias("value"))
+        "partition", "offset", _header_destination().alias("destination"), _text().alias("value"), *keep)
 
 
-def relay_uppercase_routed(spark: SparkSession, root: str) -> DataFrame:
+def relay_uppercase_routed(spark: SparkSession, root: str, keep: Sequence[str | Column] = ()) -> DataFrame:
     """words-in relayed upper-cased, each to the destination its header names."""
     return records(spark, root, "words-in").select(
         "partition", "offset", _header_destination().alias("destination"),
-        upper_text(_text()).alias("value"))
+        upper_text(_text()).alias("value"), *keep)
 
 
 ORDER_MENU_SCHEMA = "id string, price double, name string"
 
 
-def dispatch_by_type(spark: SparkSession, root: str) -> DataFrame:
+def dispatch_by_type(spark: SparkSession, root: str, keep: Sequence[str | Column] = ()) -> DataFrame:
     """orders-menus records handed to the handler named by their event_type header.
 
     Orders keep id and price, menus id and name; a record with a missing or
@@ -151,7 +157,7 @@ def dispatch_by_type(spark: SparkSession, root: str) -> DataFrame:
     return df.select(
         "partition", "offset", handler.alias("handler"), body["id"].alias("id"),
         F.when(~is_menu | handler.isNull(), body["price"]).alias("price"),
-        F.when(~is_order | handler.isNull(), body["name"]).alias("name"))
+        F.when(~is_order | handler.isNull(), body["name"]).alias("name"), *keep)
 
 
 def _partitioned(spark: SparkSession, root: str) -> DataFrame:
@@ -159,13 +165,13 @@ def _partitioned(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("_text", _text()).withColumn("_len", F.char_length("_text"))
 
 
-def partition_by_expression(spark: SparkSession, root: str) -> DataFrame:
+def partition_by_expression(spark: SparkSession, root: str, keep: Sequence[str | Column] = ()) -> DataFrame:
     """partitioned records with a partitionKey of payload length and the output
     partition abs(length - 1) mod 4 it is placed in."""
     df = _partitioned(spark, root)
     return df.select("partition", "offset", F.col("_text").alias("value"),
                      F.col("_len").cast("int").alias("partition_key"),
-                     target_partition(F.col("_len"), PARTITION_COUNT).alias("target_partition"))
+                     target_partition(F.col("_len"), PARTITION_COUNT).alias("target_partition"), *keep)
 
 
 def enrich_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -192,12 +198,12 @@ def topic_pattern_scan(spark: SparkSession, root: str, pattern: str = ".*r.*") -
 # -------------------------------------------------------------- decoding
 
 
-def decode_dead_letter(spark: SparkSession, root: str) -> DataFrame:
+def decode_dead_letter(spark: SparkSession, root: str, keep: Sequence[str | Column] = ()) -> DataFrame:
     """int-values decoded as 4-byte ints; anything else is dead, raw bytes kept."""
     df = records(spark, root, "int-values")
     value = decode_int32("value")
     return df.select("partition", "offset", value.alias("value"),
-                     value.isNull().alias("dead"), F.col("value").alias("raw"))
+                     value.isNull().alias("dead"), F.col("value").alias("raw"), *keep)
 
 
 def decode_primitive_values(spark: SparkSession, root: str) -> DataFrame:
@@ -220,15 +226,15 @@ def _processed_numbers(spark: SparkSession, root: str, divisor: int) -> DataFram
     return df.withColumn("_failed", failed).withColumn("_reason", reason)
 
 
-def process_dead_letter(spark: SparkSession, root: str) -> DataFrame:
+def process_dead_letter(spark: SparkSession, root: str, keep: Sequence[str | Column] = ()) -> DataFrame:
     """numbers processed; a value that fails (unparsable or a multiple of 5)
     goes to the error output as the original record."""
     df = _processed_numbers(spark, root, 5)
     outcome = F.when(F.col("_failed"), F.lit(OUTCOME_FAILED)).otherwise(F.lit(OUTCOME_OK))
-    return df.select("partition", "offset", outcome.alias("outcome"), F.col("_text").alias("value"))
+    return df.select("partition", "offset", outcome.alias("outcome"), F.col("_text").alias("value"), *keep)
 
 
-def process_recover(spark: SparkSession, root: str) -> DataFrame:
+def process_recover(spark: SparkSession, root: str, keep: Sequence[str | Column] = ()) -> DataFrame:
     """numbers processed with a recovery handler; failures (unparsable or a
     multiple of 4) carry a message built from the record and the error."""
     df = _processed_numbers(spark, root, 4)
@@ -238,7 +244,7 @@ def process_recover(spark: SparkSession, root: str) -> DataFrame:
                               F.coalesce(F.col("_text"), F.lit("null")),
                               F.unix_millis("timestamp").cast("string"), F.col("_reason"))
     return df.select("partition", "offset", outcome.alias("outcome"), F.col("_text").alias("value"),
-                     F.when(F.col("_failed"), message).alias("message"))
+                     F.when(F.col("_failed"), message).alias("message"), *keep)
 
 
 # --------------------------------------------------------------- metrics

@@ -17,11 +17,16 @@ from pyspark.sql import functions as F
 COMMITS = "_commits"
 
 
-def write_batch(outputs: Mapping[str, DataFrame], root: str, batch_id: int) -> None:
-    """Write all outputs of one batch, then mark the batch committed."""
+def write_batch(outputs: Mapping[str, DataFrame], root: str, batch_id: int, split_by: str | None = None, commit: bool = True) -> None:
+    """Write all outputs of one batch, then mark the batch committed (unless more outputs follow).
+
+    ``split_by`` names a column that gets a folder for each of its values.
+    """
     for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}/batch={batch_id}")
-    mark_committed(next(iter(outputs.values())).sparkSession, root, batch_id)
+        writer = df.write.mode("overwrite")
+        (writer.partitionBy(split_by) if split_by else writer).parquet(f"{root.rstrip('/')}/{name}/batch={batch_id}")
+    if commit:
+        mark_committed(next(iter(outputs.values())).sparkSession, root, batch_id)
 
 
 def write_uncommitted(outputs: Mapping[str, DataFrame], root: str, batch_id: int) -> None:
@@ -38,13 +43,15 @@ def mark_committed(spark: SparkSession, root: str, batch_id: int) -> None:
     marker.coalesce(1).write.mode("overwrite").json(f"{root.rstrip('/')}/{COMMITS}/batch={batch_id}")
 
 
-def read_committed(spark: SparkSession, root: str, output: str) -> DataFrame:
-    """Rows of ``output`` from committed batches only."""
+def read_committed(spark: SparkSession, root: str, output: str, keep_batch: bool = False) -> DataFrame:
+    """Rows of ``output`` from committed batches only; ``keep_batch`` keeps the column with the batch id."""
     rows = spark.read.parquet(f"{root.rstrip('/')}/{output}")
     if last_committed(spark, root) is None:
-        return rows.where(F.lit(False)).drop("batch")
-    marks = spark.read.schema("committed bigint, at timestamp").json(f"{root.rstrip('/')}/{COMMITS}")
-    return rows.join(marks.select(F.col("committed").alias("batch")), on="batch", how="left_semi").drop("batch")
+        rows = rows.where(F.lit(False))
+    else:
+        marks = spark.read.schema("committed bigint, at timestamp").json(f"{root.rstrip('/')}/{COMMITS}")
+        rows = rows.join(marks.select(F.col("committed").alias("batch")), on="batch", how="left_semi")
+    return rows if keep_batch else rows.drop("batch")
 
 
 def last_committed(spark: SparkSession, root: str, before: int | None = None) -> int | None:
