@@ -55,7 +55,7 @@ def _starts(written: DataFrame, before: DataFrame | None) -> DataFrame:
 
 
 def publish(outputs: Mapping[str, DataFrame], root: str, batch_id: int = 0, *, order: Mapping[str, Sequence[str]] | Sequence[str] = ("partition", "offset"),
-            partition: Column | None = None, partitions: int = 4) -> None:
+            partition: Column | None = None, partitions: int = 4, state: Mapping[str, DataFrame] | None = None) -> None:
     """Append a batch of records to the topics of each output and commit it.
 
     Records with a column ``topic`` go to the topic that it names, others, and those where it is null,
@@ -63,6 +63,7 @@ def publish(outputs: Mapping[str, DataFrame], root: str, batch_id: int = 0, *, o
     its last column is an offset, records keep their order within a source partition; else
     their order is arbitrary but fixed.  ``partition`` computes a record's partition; without
     it, records keep that of their source, or are dealt out by ``order`` if they have none.
+    ``state`` holds what the writer needs to go on from this batch; it is committed with the records.
     """
     spark, root = next(iter(outputs.values())).sparkSession, root.rstrip("/")
     before, starts = last_committed(spark, root, before=batch_id), {}
@@ -76,7 +77,7 @@ def publish(outputs: Mapping[str, DataFrame], root: str, batch_id: int = 0, *, o
         if before is not None:
             found = _starts(read(name, batch_id, placed.schema), read(f"{name}-starts", before, found.schema))
         starts[f"{name}-starts"] = found
-    write_batch(starts, root, batch_id)
+    write_batch({**starts, **(state or {})}, root, batch_id)
 
 
 def published(spark: SparkSession, root: str, output: str, topic: str | None = None, offsets: bool = True) -> DataFrame:
