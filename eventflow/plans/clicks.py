@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.aggregates import count_by_key, latest_by_key
 from eventflow.operators.joins import asof_join, current_join
+from eventflow.operators.sessions import gap_sessions, value_periods
 from eventflow.operators.windows import running_sum
+from eventflow.sinks.publishing import through_topics
 from eventflow.sources.topics import distinct_records, read_table
 
 UNKNOWN = "UNKNOWN"
@@ -123,6 +125,26 @@ def count_clicks_by_user(spark: SparkSession, root: str) -> DataFrame:
     return count_by_key(clicks, "user")
 
 
+def region_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """From when until when each user had each region, written as a table for later runs.
+
+    Of a user's records with one time, the latest by partition and offset counts.
+    """
+    changes = _regions(spark, root).where(F.col("user").isNotNull())
+    latest = changes.groupBy("user", "ts").agg(F.max_by(F.struct("region"), F.struct("partition", "offset")).alias("r")).select("user", "ts", "r.region")
+    periods = value_periods(latest, key="user", time="ts", value="region")
+    return through_topics(periods, "region-history", root=out, order=["user", "valid_from"])
+
+
+SESSION_GAP_SECONDS = 30 * 60
+
+
+def click_sessions(spark: SparkSession, root: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Each user's clicks in sessions that end after ``gap_seconds`` without a record."""
+    clicks = distinct_records(_clicks(spark, root).where(F.col("user").isNotNull() & F.col("clicks").isNotNull()))
+    return gap_sessions(clicks, key="user", time="ts", gap_seconds=gap_seconds, sums={"records": F.lit(1), "clicks": F.col("clicks")})
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 # Each statement states a job's result over the raw tables, registered as
 # views under their table names; the tests compare the job with it.
@@ -184,3 +206,17 @@ COUNT_CLICKS_BY_USER_SQL = """
 WITH c AS (SELECT DISTINCT "partition", "offset", "user" FROM click_events
            WHERE "user" IS NOT NULL AND clicks IS NOT NULL)
 SELECT "user", count(*)::BIGINT AS count FROM c GROUP BY "user\""""
+
+REGION_HISTORY_SQL = """
+WITH r AS (SELECT "user", ts, arg_max({'region': region}, ("partition", "offset")).region AS region
+           FROM user_regions WHERE "user" IS NOT NULL GROUP BY "user", ts),
+c AS (SELECT *, lag(region) OVER w AS before, row_number() OVER w AS n FROM r WINDOW w AS (PARTITION BY "user" ORDER BY ts)),
+s AS (SELECT *, lead(ts) OVER (PARTITION BY "user" ORDER BY ts) AS valid_to FROM c WHERE n = 1 OR region IS DISTINCT FROM before)
+SELECT "user", region, ts AS valid_from, valid_to FROM s WHERE region IS NOT NULL"""
+
+CLICK_SESSIONS_SQL = """
+WITH c AS (SELECT DISTINCT "partition", "offset", ts, "user", clicks FROM click_events WHERE "user" IS NOT NULL AND clicks IS NOT NULL),
+g AS (SELECT *, coalesce((ts - lag(ts) OVER w >= INTERVAL 30 MINUTE)::INT, 0) AS new FROM c WINDOW w AS (PARTITION BY "user" ORDER BY ts)),
+n AS (SELECT *, sum(new) OVER (PARTITION BY "user" ORDER BY ts) AS session FROM g)
+SELECT "user", min(ts) AS start, max(ts) AS "end", count(*)::BIGINT AS records, sum(clicks)::BIGINT AS clicks
+FROM n GROUP BY "user", session"""

@@ -16,7 +16,10 @@ from eventflow.functions.binary import decode_int32, decode_int64, encode_big_en
 from eventflow.functions.headers import last_header_text, set_header
 from eventflow.functions.payloads import parse_int_strict, whole_json
 from eventflow.functions.text import repeat_text, strip_digits, upper_text
+from eventflow.operators.percentiles import exact_percentile
 from eventflow.operators.routing import first_match, target_partition
+from eventflow.operators.windows import prior_max
+from eventflow.session import workspace
 from eventflow.sources.topics import (MULTI_TOPIC_RECORD_ID, distinct_records, read_table, read_topic,
                                       utf8_text)
 
@@ -261,6 +264,23 @@ def stream_metrics(spark: SparkSession, root: str) -> DataFrame:
         F.min("timestamp").alias("first_timestamp"), F.max("timestamp").alias("last_timestamp"))
 
 
+def lateness_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How late the records of each topic arrive, in seconds, to choose the grace period of windowed jobs.
+
+    A record is as late as the time of some earlier record of its partition is ahead of its own.
+    """
+    source = F.struct("topic", "partition").alias("source")
+    df = distinct_records(read_table(spark, root, RECORDS).select("topic", "partition", "offset", "timestamp"), MULTI_TOPIC_RECORD_ID)
+    seen = prior_max(df.select(source, "offset", F.unix_micros("timestamp").alias("at")), group="source", order="offset", value="at", name="reached")
+    late = seen.select("source.topic", F.greatest(F.coalesce(F.col("reached") - F.col("at"), F.lit(0)), F.lit(0)).alias("late"))
+    workspace(spark, "lateness")  # makes sure a shared checkpoint folder is set
+    late = late.checkpoint()
+    totals = late.groupBy("topic").agg(F.count("*").alias("records"), F.count_if(F.col("late") > 0).alias("late_records"), F.max("late").alias("most"))
+    seconds = lambda c: F.col(c) / F.lit(1e6)
+    return (totals.join(exact_percentile(late, by="topic", value="late", percent=99), "topic")
+            .select("topic", "records", "late_records", seconds("late").alias("p99_seconds"), seconds("most").alias("max_seconds")))
+
+
 def flatten_batches(batches: DataFrame) -> DataFrame:
     """Lists of raw records (``partition``, ``records: array<struct<offset, value>>``)
     flattened to one UTF-8 text row per element, with its position in the list."""
@@ -358,7 +378,6 @@ FROM topic_records GROUP BY topic, "partition\""""
 def partition_scan(spark: SparkSession, root: str, index: int = 0) -> DataFrame:
     """Publish the partitioned topic into 4 output partitions, then consume
     only the assigned partition ``index`` (its folder alone is read)."""
-    from eventflow.session import workspace
     from eventflow.sinks.topics import publish_partitioned
     out = f"{workspace(spark, 'partitioned')}/topic"
     placed = partition_by_expression(spark, root).select(
@@ -384,3 +403,11 @@ SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
 FROM topic_records WHERE topic = 'numbers'"""
 
 FILE_LINES_SCAN_SQL = 'SELECT text AS line FROM (SELECT DISTINCT "partition", "offset", text FROM sentences) WHERE text IS NOT NULL'
+
+LATENESS_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts FROM topic_records),
+p AS (SELECT topic, greatest(coalesce(epoch_us(max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_us(ts), 0), 0) AS late FROM d)
+SELECT topic, count(*)::BIGINT AS records, count(*) FILTER (late > 0)::BIGINT AS late_records,
+       quantile_disc(late, 0.99) / 1e6 AS p99_seconds, max(late) / 1e6 AS max_seconds
+FROM p GROUP BY topic"""
