@@ -126,3 +126,7 @@ INVENTORY_CHANGELOG_SQL = _VALID + 'SELECT product_code, "partition", "offset",
 
 INVENTORY_COUNT_SQL = _VALID + """
 SELECT product_code, arg_max(count, ["partition", "offset"]) AS count FROM h GROUP BY product_code"""
+
+INVENTORY_STATE_LOOKUP_SQL = f"""
+SELECT p.product_code, c.count IS NOT NULL AS found, c.count
+FROM (SELECT DISTINCT product_code FROM inventory_updates WHERE product_code IS NOT NULL) p LEFT JOIN ({INVENTORY_COUNT_SQL}) c USING (product_code)"""

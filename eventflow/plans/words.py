@@ -73,15 +73,19 @@ def branch_language_words(spark: SparkSession, root: str) -> DataFrame:
     return branch_counts(counts).select("branch", "word", "count", "start", "end")
 
 
-def on_time_sentences(sentences: DataFrame, size_seconds: int,
-                      grace_seconds: int = DEFAULT_GRACE_SECONDS) -> DataFrame:
+def on_time_sentences(sentences: DataFrame, size_seconds: int, grace_seconds: int = DEFAULT_GRACE_SECONDS,
+                      reached: DataFrame | None = None) -> DataFrame:
     """Sentences that are not late under per-partition stream time.
 
     The stream time seen by a record is the largest time stamp among records
     of its partition with a smaller offset; the record is dropped when that
-    is at or after its window start plus ``grace_seconds``.
+    is at or after its window start plus ``grace_seconds``.  ``reached`` has the stream
+    time (``reached``) that earlier sentences of a ``partition`` left behind.
     """
     seen = prior_max(sentences, group="partition", order="offset", value="ts", name="_stream_time")
+    if reached is not None:
+        # One row for each topic partition.
+        seen = seen.join(F.broadcast(reached), "partition", "left").withColumn("_stream_time", F.greatest("_stream_time", "reached")).drop("reached")
     start_us = F.floor(F.unix_micros("ts") / F.lit(size_seconds * 1_000_000)) * F.lit(size_seconds * 1_000_000)
     closes = F.timestamp_micros(start_us + F.lit(grace_seconds * 1_000_000))
     return seen.where(F.col("_stream_time").isNull() | (F.col("_stream_time") < closes)).drop("_stream_time")

@@ -9,8 +9,9 @@ while others go on, and catches up later.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +58,18 @@ def as_text(change: Callable[[Column], Column]) -> Callable[[DataFrame], DataFra
     return lambda records: records.select("partition", "offset", change(utf8_text("value")).alias("value"))
 
 
+def by_lists(change: Callable[[list[str | None]], list[str | None]], size: int = 500) -> Callable[[DataFrame], DataFrame]:
+    """A ``process`` that hands lists of at most ``size`` texts to a Python function, which returns one text for each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), size):
+                part = batch.slice(first, size)
+                made = change(part.column("value").to_pylist())
+                yield part.set_column(2, "value", pa.array(made, pa.string()))
+
+    return lambda records: records.select("partition", "offset", utf8_text("value").alias("value")).mapInArrow(run, "partition int, offset bigint, value string")
+
+
 def relayed(change: Callable[[Column], Column] | None = None) -> Callable[[DataFrame], DataFrame]:
     """A ``process`` that keeps the whole record, with its text changed if ``change`` is given."""
     if change is None:

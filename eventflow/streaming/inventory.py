@@ -25,7 +25,8 @@ from eventflow.streaming.runner import run_available
 
 OUTPUT_SCHEMA = ("kind string, product_code string, partition int, sets boolean, value bigint, offset bigint, "
                  "action string, delta int, reason string")
-STATE_SCHEMA = "sets boolean, value long, last_offset long"
+# ``counted``: whether any update was valid.
+STATE_SCHEMA = "sets boolean, value long, last_offset long, counted boolean"
 
 
 def effects(sets: bool, value: int, resets: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +39,7 @@ def effects(sets: bool, value: int, resets: np.ndarray, amounts: np.ndarray) ->
 
 def _fold(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     code, partition = key
-    sets, value, last = state.get if state.exists else (False, 0, -1)
+    sets, value, last, counted = state.get if state.exists else (False, 0, -1, False)
     rows = pd.concat(list(batches), ignore_index=True).sort_values("offset").drop_duplicates("offset")
     rows = rows[rows["offset"] > last]
     if rows.empty:
@@ -51,7 +52,7 @@ def _fold(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
         out.append(good.assign(kind="change", sets=after[0], value=after[1]))
         sets, value = bool(after[0][-1]), int(after[1][-1])
         out.append(pd.DataFrame({"kind": ["effect"], "sets": [sets], "value": [value]}))
-    state.update((sets, value, int(rows["offset"].iloc[-1])))
+    state.update((sets, value, int(rows["offset"].iloc[-1]), counted or not good.empty))
     yield pd.concat([x for x in out if not x.empty], ignore_index=True).assign(product_code=code, partition=partition).reindex(
         columns=["kind", "product_code", "partition", "sets", "value", "offset", "action", "delta", "reason"])
 
@@ -85,10 +86,13 @@ def run_inventory_stream(spark: SparkSession, updates: DataFrame, out: str, chec
                   output_mode="update")
 
 
-def _partition_counts(spark: SparkSession, out: str) -> DataFrame:
-    """product_code, partition, count after it, and ``before``, the count that its updates start from."""
-    latest = spark.read.parquet(f"{out}/effects").groupBy("product_code", "partition").agg(
+def _published_effects(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(f"{out}/effects").groupBy("product_code", "partition").agg(
         F.max_by(F.struct("sets", "value"), "batch").alias("effect")).select("product_code", "partition", "effect.*")
+
+
+def _partition_counts(latest: DataFrame) -> DataFrame:
+    """product_code, partition, count after it, and ``before``, the count that its updates start from."""
     # A product's partitions: at most as many rows as the topic has partitions.
     order = Window.partitionBy("product_code").orderBy("partition")
     latest = latest.withColumn("segment", F.sum(F.col("sets").cast("int")).over(order))
@@ -100,11 +104,27 @@ def _partition_counts(spark: SparkSession, out: str) -> DataFrame:
 def published_changelog(spark: SparkSession, out: str) -> DataFrame:
     """Every valid update with the balance right after it."""
     changes = spark.read.parquet(f"{out}/changelog")
-    before = _partition_counts(spark, out).select("product_code", "partition", "before")
+    before = _partition_counts(_published_effects(spark, out)).select("product_code", "partition", "before")
     count = F.col("value") + F.when(F.col("sets"), F.lit(0)).otherwise(F.col("before"))
     return changes.join(before, ["product_code", "partition"]).select("product_code", "partition", "offset", "action", "delta", count.alias("count"))
 
 
 def published_counts(spark: SparkSession, out: str) -> DataFrame:
     """The current count per product."""
-    return _partition_counts(spark, out).groupBy("product_code").agg(F.max_by("count", "partition").alias("count"))
+    return _final(_published_effects(spark, out))
+
+
+def _final(latest: DataFrame) -> DataFrame:
+    return _partition_counts(latest).groupBy("product_code").agg(F.max_by("count", "partition").alias("count"))
+
+
+def saved_counts(spark: SparkSession, checkpoint: str, requested: DataFrame) -> DataFrame:
+    """product_code, found and count of each requested product, from the state that the stream has saved in ``checkpoint``.
+
+    No output of the stream is needed.  A product that never had a valid update isn't found.
+    """
+    wanted = requested.select("product_code").where("product_code is not null").distinct()
+    saved = spark.read.format("statestore").load(checkpoint)
+    state = saved.select("key.product_code", "key.partition", "value.groupState.*").where("counted").join(wanted, "product_code", "left_semi")
+    return (wanted.join(_final(state.select("product_code", "partition", "sets", "value")), "product_code", "left")
+            .select("product_code", F.col("count").isNotNull().alias("found"), "count"))

@@ -24,10 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.text import tokens
-from eventflow.plans.words import DEFAULT_GRACE_SECONDS
+from eventflow.plans.words import DEFAULT_GRACE_SECONDS, on_time_sentences, word_window_counts
+from eventflow.sinks.commits import last_committed, read_committed, write_batch
 from eventflow.sinks.topics import publish_batch
+from eventflow.sources.topics import distinct_records
+from eventflow.streaming.marks import advance, fresh, marks_schema, previous_marks
 from eventflow.streaming.runner import run_available
 
+REACHED = "partition int, reached timestamp"
+
 
 def _window_bounds(ts: str, size_seconds: int) -> tuple:
     size_us = size_seconds * 1_000_000
@@ -67,3 +72,35 @@ def published_word_counts(spark: SparkSession, out: str) -> DataFrame:
     rows = spark.read.parquet(out).select("word", "start", "end", "count", F.col("batch").cast("bigint"))
     return (rows.groupBy("word", "start", "end").agg(F.max_by("count", "batch").alias("count"))
             .select("word", "count", "start", "end"))
+
+
+def run_on_time_word_counts(sentences: DataFrame, *, root: str, size_seconds: int = 30, grace_seconds: int = DEFAULT_GRACE_SECONDS) -> None:
+    """Count words per window without the records that come after their window closed, by the stream time of their own partition.
+
+    Spark's watermark is one for all partitions and moves between micro-batches.  Here each record is judged by the
+    records before it in its partition, so the counts don't depend on where micro-batches end.  A micro-batch commits
+    what it adds to each window together with the last offset and the stream time of every partition.
+    """
+    root = root.rstrip("/")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            spark, marks_of = batch.sparkSession, marks_schema(batch.schema)
+            before = last_committed(spark, root, before=batch_id)
+            marks = previous_marks(spark, root, batch_id, marks_of)
+            times = spark.createDataFrame([], REACHED) if before is None else spark.read.schema(REACHED).parquet(f"{root}/reached/batch={before}")
+            new = distinct_records(fresh(batch, marks))
+            counts = word_window_counts(on_time_sentences(new, size_seconds, grace_seconds, times), f"{size_seconds} seconds")
+            now = times.unionByName(batch.select("partition", F.col("ts").alias("reached"))).groupBy("partition").agg(F.max("reached").alias("reached"))
+            write_batch({"counts": counts, "marks": advance(marks, batch), "reached": now}, root, batch_id)
+        finally:
+            batch.unpersist()
+
+    run_available(sentences.select("partition", "offset", "ts", "text"), checkpoint=f"{root}/checkpoint", foreach_batch=step)
+
+
+def on_time_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """word, count, start, end over all committed micro-batches."""
+    added = read_committed(spark, root, "counts")
+    return added.groupBy("word", "start", "end").agg(F.sum("count").alias("count")).select("word", "count", "start", "end")
