@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.headers import set_header
-from eventflow.plans import boards, clicks, inventory, products, records, sensors, shop, words
+from eventflow.plans import boards, clicks, documents, images, inventory, products, records, sensors, shop, words
 from eventflow.session import workspace
 from eventflow.sinks.publishing import publish, published, through_topics
-from eventflow.sources.topics import distinct_records
+from eventflow.sources.topics import distinct_records, read_table
 
 SOURCE = ["source_partition", "source_offset"]
 
@@ -185,3 +185,32 @@ def publish_versioned_sensors(spark: SparkSession, root: str, out: str | None =
     """Readings with the subject and version of their schema, also as headers."""
     rows = sensors.versioned_records(sensors.evolve_sensor_schema(spark, root))
     return through_topics(rows, "sensors", root=out, order=SOURCE).drop("headers")
+
+
+# ------------------------------------------------------ stores and files
+
+
+def _reported(rejected: DataFrame, name: str, out: str, order=("partition", "offset")) -> None:
+    publish({name: rejected}, f"{out}/rejected", order=order)
+
+
+def upsert_user_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """User documents in the store, and user records that it can't take with the reason."""
+    out = out or workspace(spark, "user-documents")
+    _reported(documents.user_documents(spark, root).where("reason is not null"), "users", out)
+    return documents.upsert_user_documents(spark, root, f"{out}/store")
+
+
+def ingest_foreign_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Orders of other producers in the store, and order events that it can't take with the reason."""
+    out = out or workspace(spark, "foreign-orders")
+    _reported(documents.foreign_orders(spark, root).where("reason is not null"), "orders", out)
+    return documents.ingest_foreign_orders(spark, root, f"{out}/store")
+
+
+def named_file_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Uploads under their own names, and those that have none or no content with the reason."""
+    out = out or workspace(spark, "named-files")
+    _, rejected = images.files_to_write(read_table(spark, root, "images"))
+    _reported(rejected.select("image_id", "file_name", "received_at", "reason"), "images", out, order=["image_id"])
+    return images.named_file_sink(spark, root, f"{out}/files")

@@ -99,12 +99,12 @@ def streamed_top_products(spark: SparkSession, root: str) -> DataFrame:
     return read_latest_committed(spark, root, "top", schema=TOP)
 
 
-def streamed_count_lookup(spark: SparkSession, root: str, ids: Sequence[int]) -> DataFrame:
+def streamed_count_lookup(spark: SparkSession, root: str, ids: Sequence[int], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """id, found, count of each requested id as of the latest committed
     batch; an id never seen is not found."""
     requested = spark.createDataFrame([(int(i),) for i in dict.fromkeys(ids)], "id int")
     committed = last_committed(spark, root)
-    stored = lookup(spark, _store(root), requested, keys=["id"], schema=COUNTS)
+    stored = lookup(spark, _store(root), requested, keys=["id"], schema=COUNTS, buckets=buckets)
     if committed is None:
         stored = stored.where(F.lit(False))
     else:
