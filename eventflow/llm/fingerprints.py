@@ -1,17 +1,17 @@
 """Document fingerprints: every shingle hash below a fixed fraction of the hash range.
 
 The fraction doesn't depend on a text's length, so fingerprints of a page and
-of a book can be compared, and the fingerprint of a union is the union of
-fingerprints.  Shingles are five consecutive words in lower case.
+of a book can be compared, and those of several texts can be merged by union.  Only
+a text so short that no hash lies below the threshold is stood for by its smallest hash.
+Shingles are five consecutive words in lower case.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from eventflow.llm.expressions import let, window_hashes, word_array
-from eventflow.llm.tables import stored
 
 WORDS_PER_SHINGLE = 5
 #: One hash in this many is kept.
@@ -56,52 +56,3 @@ def likeness(a: Column, b: Column) -> Column:
 def containment(a: Column, b: Column) -> Column:
     """Estimated share of the shingles of ``a``'s text that ``b``'s text has; null if ``a`` is empty."""
     return F.when(F.size(a) > 0, F.size(F.array_intersect(a, b)) / F.size(a))
-
-
-def followers(docs: DataFrame) -> DataFrame:
-    """(doc_id, next_id, n_chars) for docs with distinct ids: the next smaller id, or the largest after the smallest.
-
-    Ids are dealt out by range, ordered within each part, and linked across
-    parts through each part's largest id.
-    """
-    parts = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    dealt = docs.repartitionByRange(int(parts), F.desc("doc_id")).withColumn("part", F.spark_partition_id())
-    dealt = stored(dealt, "ordered-ids")
-    firsts = dealt.groupBy("part").agg(F.max("doc_id").alias("first"))  # one row for each part
-    order = Window.orderBy("part")
-    after = firsts.select("part", F.coalesce(F.lead("first").over(order), F.max("first").over(Window.partitionBy())).alias("after"))
-    inside = F.lead("doc_id").over(Window.partitionBy("part").orderBy(F.desc("doc_id")))
-    return dealt.withColumn("inside", inside).join(after, "part").select("doc_id", F.coalesce("inside", "after").alias("next_id"), "n_chars")
-
-
-def edited_fingerprints(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, compared with each other and with the next document.
-
-    The next document has the next smaller id; after the smallest comes the
-    largest.  The edited copy has its last floor(n_chars / 2) characters
-    replaced by the first as many (or all) of the next document.  ``docs`` needs
-    ``doc_id`` and ``text``; other columns are ignored.
-
-    Returns for each row doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited and near_next.  A null text counts as empty.
-    Rows that repeat an id have the same next document, which is one of its rows
-    if its id repeats.  A row without an id has no next document, so
-    what needs one is null.
-    """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    ids = followers(texts.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.length("text")).alias("n_chars")))
-    target = ids.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("of"), F.floor(F.col("n_chars") / 2).cast("int").alias("half"))
-    supply = (texts.join(target, "doc_id").dropDuplicates(["doc_id"])
-              .select(F.col("of").alias("doc_id"), F.substring("text", F.lit(1), F.col("half")).alias("piece"), sketch(F.col("text")).alias("next")))
-
-    n_chars = F.length("text")
-    half = F.floor(n_chars / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("piece", F.lit(1), half))
-
-    def result(x: Column) -> Column:
-        return F.struct(F.sha2(x["edited"], 256).alias("edited_sha256"), as_text(x["own"]).alias("fingerprint"), as_text(x["other"]).alias("edited_fingerprint"),
-                        likeness(x["own"], x["other"]).alias("near_edited"), likeness(x["own"], x["next"]).alias("near_next"))
-
-    sketches = let(edited, lambda e: F.struct(e.alias("edited"), sketch(F.col("text")).alias("own"), sketch(e).alias("other"), F.col("next").alias("next")))
-    return (texts.join(supply, "doc_id", "left").select("doc_id", n_chars.cast("long").alias("n_chars"), let(sketches, result).alias("found"))
-            .select("doc_id", "n_chars", "found.*"))

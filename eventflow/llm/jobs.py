@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.attribution import section_tokens
-from eventflow.llm.fingerprints import edited_fingerprints
 from eventflow.llm.mixing import mixed_documents
 from eventflow.llm.near_duplicates import near_duplicate_groups
 from eventflow.llm.packing import packed_sequences
@@ -67,11 +66,6 @@ def quality(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *[f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")])
 
 
-def fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, with their likeness."""
-    return edited_fingerprints(_documents(spark, root))
-
-
 def token_store(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents' token ids as compressed blocks, and read every document back."""
     path = workspace(spark, "token-store")

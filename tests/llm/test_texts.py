@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
-from eventflow.llm.fingerprints import edited_fingerprints
+from eventflow.llm.fingerprints import as_text, containment, likeness, sketch
 from eventflow.llm.near_duplicates import near_duplicate_groups
 from eventflow.llm.quality import clean_lines
 
@@ -74,19 +73,3 @@ def test_failing_lines_are_removed_and_junk_is_rejected(spark):
     assert {i for i, q in found.items() if q.kept} == {1}
 
 
-def test_fingerprints_of_edited_copies(docs, texts, empty, odd_rows):
-    ids = sorted(texts, reverse=True)
-    after = dict(zip(ids, [*ids[1:], ids[0]], strict=True))
-    found = {r.doc_id: r for r in edited_fingerprints(docs).collect()}
-    assert found.keys() == texts.keys()
-    for i, r in found.items():
-        text, other = texts[i] or "", texts[after[i]] or ""
-        half = len(text) // 2
-        edited = text[:len(text) - half] + other[:half]
-        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        a, b = shingles(text.lower()), shingles(edited.lower())
-        if len(a | b) > 200:
-            assert abs(r.near_edited - len(a & b) / len(a | b)) < 0.15
-    assert found[16].fingerprint == found[17].fingerprint  # equal but for case
-    assert edited_fingerprints(empty).count() == 0
-    assert edited_fingerprints(odd_rows).count() == 4
