@@ -3,8 +3,9 @@
 A worklist holds the layers of a text: first the text itself, then what its
 URL escapes, Unicode escapes, base64 runs and compressed data turn into.  Each
 layer is scanned and unwrapped again until nothing new appears; a layer met
-before is skipped, which ends cycles.  Every character of a layer remembers the
-part of the original text that it comes from, so findings are spans of that.
+before is skipped, which ends cycles.  Every part of a layer remembers what it comes
+from in the original text, so findings are spans of that.  Compressed data is
+unpacked to its end, a piece at a time, and each piece is a layer.
 """
 
 from __future__ import annotations
@@ -12,7 +13,10 @@ from __future__ import annotations
 import base64
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
+from math import inf
 from typing import NamedTuple
 from urllib.parse import unquote_to_bytes
 
@@ -37,22 +41,42 @@ WRAPPED_LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
 WIDE = re.compile(rb"(?:[\x01-\x7f]\x00){4,}")
 #: Any part of a secret, or of an encoded one, has so many ASCII characters in a row; other data is left encoded.
 ASCII_RUN = re.compile(rb"[\t\n\r -~]{6}")
-#: Bytes that one piece of compressed data may expand to, against decompression bombs; the rest of it isn't scanned.
-MOST_EXPANDED = 1 << 26
+#: Compressed data in a URL, whose printable bytes aren't escaped.
+PACKED_URL = re.compile(r"(?:%1[Ff]%8[Bb]|(?:%78|x)%(?:01|5[Ee]|9[Cc]|[Dd][Aa]))(?:%[0-9A-Fa-f]{2}|[!'()*+,./\w~-])+", re.ASCII)
+#: Bytes of unpacked data that are scanned at a time, and how many of them are seen again with the next ones.
+PIECE, OVERLAP = 1 << 22, 1 << 12
 
 SPANS = "array<struct<kind:string,start:long,end:long,layer:int>>"
 
 
+class Part(NamedTuple):
+    """Characters of a layer from ``at`` on.  They are the original's from ``start`` on, or all stand for ``start`` to ``end``."""
+
+    at: int
+    start: int
+    end: int | None = None
+
+
 class Layer(NamedTuple):
-    """A decoded text; character i comes from ``starts[i]`` to ``ends[i]`` of the original. Without these it is the original."""
+    """A decoded text and the parts that it is made of."""
 
     text: str
+    parts: list[Part]
     depth: int = 0
-    starts: list[int] | None = None
-    ends: list[int] | None = None
+
+    def _part(self, at: int) -> int:
+        return bisect_right(self.parts, (at, inf)) - 1
 
     def span(self, start: int, end: int) -> tuple[int, int]:
-        return (start, end) if self.starts is None else (self.starts[start], self.ends[end - 1])
+        """Where characters ``start`` to ``end`` come from."""
+        first, last = self.parts[self._part(start)], self.parts[self._part(end - 1)]
+        return (first.start + start - first.at if first.end is None else first.start, last.start + end - last.at if last.end is None else last.end)
+
+    def copied(self, start: int, end: int, at: int) -> Iterator[Part]:
+        """The parts of characters ``start`` to ``end``, for a layer where they begin at ``at``."""
+        for p in self.parts[self._part(start):self._part(end - 1) + 1] if end > start else ():
+            skipped = max(start - p.at, 0)
+            yield Part(at + p.at + skipped - start, p.start + (skipped if p.end is None else 0), p.end)
 
 
 def scan(text: str) -> Iterator[tuple[str, int, int]]:
@@ -67,43 +91,65 @@ def scan(text: str) -> Iterator[tuple[str, int, int]]:
         yield "hex", *m.span()
 
 
-def _readable(data: bytes) -> str | None:
-    """Data as text, after decompression if it is compressed; None if nothing in it can belong to a secret.
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """Data in pieces, after decompression if it is compressed; what can't be unpacked stays as it is."""
+    before = b""
+    while data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] << 8 | data[1]) % 31 == 0:
+        packed, started = zlib.decompressobj(zlib.MAX_WBITS | 32), False
+        while not packed.eof:
+            try:
+                piece = packed.decompress(data, PIECE)
+            except zlib.error:
+                break
+            if not piece:
+                break
+            started, data = True, packed.unconsumed_tail
+            yield before + piece
+            before = piece[-OVERLAP:]
+        if not started:
+            break
+        data = packed.unused_data  # another compressed file may follow
+    if data:
+        yield data
+
+
+def _readable(data: bytes) -> Iterator[str]:
+    """Data as texts, without pieces in which nothing can belong to a secret.
 
     Secrets are ASCII, so they are readable whatever bytes stand around them.
     """
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] << 8 | data[1]) % 31 == 0:
-        try:
-            data = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data, MOST_EXPANDED)
-        except zlib.error:
-            pass
-    if b"\0" in data:
-        data = WIDE.sub(lambda m: m[0][::2], data)
-    if not ASCII_RUN.search(data):
-        return None
-    try:
-        return data.decode()
-    except UnicodeDecodeError:
-        return data.decode("latin-1")
-
-
-def _unescape_unicode(run: str) -> str:
+    for piece in _unpacked(data):
+        if b"\0" in piece:
+            piece = WIDE.sub(lambda m: m[0][::2], piece)
+        if ASCII_RUN.search(piece):
+            try:
+                yield piece.decode()
+            except UnicodeDecodeError:
+                yield piece.decode("latin-1")
+
+
+def _unescape_unicode(run: str) -> Iterator[str]:
     units = [int(x[2:], 16) for x in re.findall(r"\\u.{4}|\\x.{2}", run)]
-    return b"".join(u.to_bytes(2, "little") for u in units).decode("utf-16-le", "replace")
+    yield b"".join(u.to_bytes(2, "little") for u in units).decode("utf-16-le", "replace")
 
 
-def _from_base64(run: str) -> str | None:
+def _from_base64(run: str) -> Iterator[str]:
     core = run.rstrip("=")
-    if len(core) % 4 == 1:
-        return None
-    return _readable(base64.b64decode(core.replace("-", "+").replace("_", "/") + "=" * (-len(core) % 4)))
+    # What stands before the data, such as a path, may look like a part of it; then it starts at another multiple of four.
+    for first in range(4 if re.search("[/_-]", core) else 1):
+        data = core[first:]
+        if len(data) % 4 == 1:
+            if first == 0 and len(core) == len(data) and not re.search("[/_-]", core):
+                return
+            data = data[:-1]
+        yield from _readable(base64.b64decode(data.replace("-", "+").replace("_", "/") + "=" * (-len(data) % 4)))
 
 
-def _each(pattern: re.Pattern, decode: Callable[[str], str | None]) -> Callable[[str], Iterator[tuple[tuple[int, int], str | None]]]:
+def _each(pattern: re.Pattern, decode: Callable[[str], Iterator[str]]) -> Callable[[str], Iterator[tuple[tuple[int, int], Iterator[str]]]]:
     return lambda text: ((m.span(), decode(m[0])) for m in pattern.finditer(text))
 
 
-def _wrapped_base64(text: str) -> Iterator[tuple[tuple[int, int], str | None]]:
+def _wrapped_base64(text: str) -> Iterator[tuple[tuple[int, int], Iterator[str]]]:
     """Runs of lines of one length, with the shorter line that ends them, decoded as one."""
     for m in WRAPPED.finditer(text):
         lines = list(WRAPPED_LINE.finditer(text, *m.span()))
@@ -119,9 +165,10 @@ def _wrapped_base64(text: str) -> Iterator[tuple[tuple[int, int], str | None]]:
             first = last + 1
 
 
-#: For each encoding, a character that it needs and what finds its runs: ((start, end), text or None).
-DECODERS: tuple[tuple[str, Callable[[str], Iterator[tuple[tuple[int, int], str | None]]]], ...] = (
-    ("%", _each(URL_ESCAPES, lambda run: unquote_to_bytes(run).decode("utf-8", "replace"))),
+#: For each encoding, a character that it needs and what finds its runs: ((start, end), texts).  The first text takes the run's place; others are layers of their own.
+DECODERS: tuple[tuple[str, Callable[[str], Iterator[tuple[tuple[int, int], Iterator[str]]]]], ...] = (
+    ("%", _each(URL_ESCAPES, lambda run: iter([unquote_to_bytes(run).decode("utf-8", "replace")]))),
+    ("%", _each(PACKED_URL, lambda run: _readable(unquote_to_bytes(run)))),
     ("\\", _each(UNICODE_ESCAPES, _unescape_unicode)),
     ("", _each(BASE64, _from_base64)),
     ("\n", _wrapped_base64),
@@ -133,34 +180,51 @@ def unwrapped(layer: Layer) -> Iterator[Layer]:
     for sign, runs in DECODERS:
         if sign not in layer.text:
             continue
-        decoded = [(span, text) for span, text in runs(layer.text) if text is not None]
-        if not decoded:
-            continue
-        parts, starts, ends, at = [], [], [], 0
-        for (a, b), text in [*decoded, ((len(layer.text), len(layer.text)), "")]:
-            parts += [layer.text[at:a], text]
-            starts += layer.starts[at:a] if layer.starts is not None else range(at, a)
-            ends += layer.ends[at:a] if layer.ends is not None else range(at + 1, a + 1)
+        texts, parts, size, at, further = [], [], 0, 0, []
+
+        def keep(until: int) -> None:
+            parts.extend(layer.copied(at, until, size))
+            texts.append(layer.text[at:until])
+
+        for (a, b), decoded in runs(layer.text):
+            text = next(decoded, None)
+            if text is None:
+                continue
+            keep(a)
+            size += a - at
             if text:
-                start, end = layer.span(a, b)
-                starts += [start] * len(text)
-                ends += [end] * len(text)
+                parts.append(Part(size, *layer.span(a, b)))
+                texts.append(text)
+                size += len(text)
             at = b
-        yield Layer("".join(parts), layer.depth + 1, starts, ends)
+            further.append(((a, b), decoded))
+        if further:
+            keep(len(layer.text))
+            yield Layer("".join(texts), parts, layer.depth + 1)
+        for span, decoded in further:
+            for text in decoded:
+                yield Layer(text, [Part(0, *layer.span(*span))], layer.depth + 1)
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
     """(kind, start, end, layer) of every secret, by start, then kind; layer 0 is the text as it stands."""
     found: dict[tuple[str, int, int], int] = {}
-    work, seen = [Layer(text)], {text}
+    seen: set[bytes] = set()
+    # Layers are made when their turn comes, so only those on the way to the present one are held.
+    work = [iter([Layer(text, [Part(0, 0)])])]
     while work:
-        layer = work.pop(0)
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        digest = blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+        if digest in seen:
+            continue
+        seen.add(digest)
         for kind, start, end in scan(layer.text):
-            found.setdefault((kind, *layer.span(start, end)), layer.depth)
-        for below in unwrapped(layer):
-            if below.text not in seen:
-                seen.add(below.text)
-                work.append(below)
+            span = (kind, *layer.span(start, end))
+            found[span] = min(found.get(span, layer.depth), layer.depth)
+        work.append(unwrapped(layer))
     return sorted(((*span, depth) for span, depth in found.items()), key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 

@@ -6,6 +6,7 @@ import base64
 import gzip
 import io
 import random
+import re
 import tarfile
 from collections import Counter, defaultdict
 from itertools import product
@@ -97,6 +98,35 @@ def test_secrets_in_nested_layers():
     assert [s[:3] for s in find_secrets("secret = secret=abc token=" + "0f" * 16)] == [("assign", 0, 19), ("assign", 20, 58), ("hex", 26, 58)]
 
 
+def test_secrets_deep_in_compressed_data():
+    secret = b"password=hunter2hunter2"
+    late = gzip.compress(b"x" * (80 << 20) + secret + b" y", mtime=0)
+    two = gzip.compress(b"nothing here", mtime=0) + gzip.compress(secret, mtime=0)
+    for data in (late, two):
+        text = base64.b64encode(data).decode()
+        assert ("assign", 3, 3 + len(text), 1) in find_secrets(f"ab {text} cd")
+        escaped = quote(data)
+        assert any(s[:3] == ("assign", 3, 3 + len(escaped)) for s in find_secrets(f"ab {escaped} cd"))
+
+
+def test_base64_after_a_path():
+    packed = base64.b64encode(b"my password=hunter2hunter2 is").decode()
+    for path in ("https://host/a/", "https://host/ab/", "https://host/abc/", "https://host/abcd/", "x_", "x-y-"):
+        assert any(kind == "assign" and end == len(path + packed) for kind, _, end, _ in find_secrets(path + packed)), path
+
+
+def test_plain_secrets_equal_a_plain_search():
+    rng = random.Random(8)
+    parts = ["password", "SECRET", "api_key", "token", "=", ": ", "'", '"', " ", "AKIA", "A0B1C2D3E4F5", "0123456789abcdef", "hunter2", "ab/cd+", "\n", "é", "%41", "K\u212a"]
+    for _ in range(300):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 25)))
+        spans = [("assign", m.start(), m.end()) for m in re.finditer(
+            r"""((?:[pP][aA][sS][sS][wW][oO][rR][dD])|(?:[sS][eE][cC][rR][eE][tT])|(?:[tT][oO][kK][eE][nN])|(?:[aA][pP][iI]_?[kK][eE][yY]))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text) if len(m[2]) >= 8]
+        spans += [("access", m.start(), m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        spans += [("hex", m.start(), m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+        assert {s[:3] for s in find_secrets(text) if s[3] == 0} == set(spans)
+
+
 def test_secrets_among_unprintable_characters():
     secret = "password=hunter2hunter2"
     archive = io.BytesIO()
