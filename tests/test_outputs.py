@@ -40,3 +40,29 @@ def test_routed_records_lie_on_their_topics(spark, odd):
     assert on_topic.where("topic_partition != target_partition").isEmpty() and on_topic.count() == result.count()
     last = F.element_at("headers", -1)
     assert on_topic.where((last["key"] != "partitionKey") | (last["value"].cast("string") != F.col("partition_key").cast("string"))).isEmpty()
+
+
+def _published_windows(spark, job, root: str, name: str, key: str) -> dict:
+    """What ``job`` returns, by key and start in seconds, after a look at the offsets of what it has published."""
+    out = workspace(spark, "outputs-test")
+    found = {(r[key], int(r.start.timestamp()), int(r.end.timestamp())): r["count"] for r in job(spark, root, out).collect()}
+    on_topic = published(spark, out, name).collect()
+    assert {(r[key], int(r.start.timestamp()), int(r.end.timestamp())): r["count"] for r in on_topic} == found
+    places = [(r.topic, r.topic_partition, r.topic_offset) for r in on_topic]
+    assert len(set(places)) == len(found) and all(o == 0 or (t, p, o - 1) in places for t, p, o in places)
+    return found
+
+
+SENTENCES = [(0, 0, 0, "English french"), (0, 1, 7, "french"), (1, 0, 25, "french, tea"), (1, 1, 31, "english")]
+
+
+def _sentences(spark) -> str:
+    root = workspace(spark, "tables")
+    rows = spark.createDataFrame(SENTENCES, "partition int, offset bigint, s int, text string")
+    rows.select("partition", "offset", F.timestamp_seconds("s").alias("ts"), "text").write.parquet(f"{root}/sentences.parquet")
+    return root
+
+
+def test_published_word_counts_keep_their_windows(spark):
+    assert _published_windows(spark, outputs.windowed_word_count, _sentences(spark), "word-counts", "word") == {
+        ("english", 0, 30): 1, ("french", 0, 30): 3, ("tea", 0, 30): 1, ("english", 30, 60): 1}
