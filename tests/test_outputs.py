@@ -66,3 +66,8 @@ def _sentences(spark) -> str:
 def test_published_word_counts_keep_their_windows(spark):
     assert _published_windows(spark, outputs.windowed_word_count, _sentences(spark), "word-counts", "word") == {
         ("english", 0, 30): 1, ("french", 0, 30): 3, ("tea", 0, 30): 1, ("english", 30, 60): 1}
+
+
+def test_word_counts_for_a_queue_keep_their_windows(spark):
+    assert _published_windows(spark, outputs.word_count_relay_queue, _sentences(spark), "word-counts", "word") == {
+        ("english", 0, 20): 1, ("french", 0, 20): 2, ("french", 20, 40): 1, ("tea", 20, 40): 1, ("english", 20, 40): 1}
