@@ -71,3 +71,8 @@ def test_published_word_counts_keep_their_windows(spark):
 def test_word_counts_for_a_queue_keep_their_windows(spark):
     assert _published_windows(spark, outputs.word_count_relay_queue, _sentences(spark), "word-counts", "word") == {
         ("english", 0, 20): 1, ("french", 0, 20): 2, ("french", 20, 40): 1, ("tea", 20, 40): 1, ("english", 20, 40): 1}
+
+
+def test_published_language_words_keep_their_windows(spark):
+    assert _published_windows(spark, outputs.branch_language_words, _sentences(spark), "languages", "branch") == {
+        ("english", 0, 6): 1, ("french", 0, 6): 1, ("french", 6, 12): 1, ("french", 24, 30): 1, ("english", 30, 36): 1}
