@@ -76,3 +76,10 @@ def test_word_counts_for_a_queue_keep_their_windows(spark):
 def test_published_language_words_keep_their_windows(spark):
     assert _published_windows(spark, outputs.branch_language_words, _sentences(spark), "languages", "branch") == {
         ("english", 0, 6): 1, ("french", 0, 6): 1, ("french", 6, 12): 1, ("french", 24, 30): 1, ("english", 30, 36): 1}
+
+
+def test_published_product_views_keep_their_windows(spark):
+    root = workspace(spark, "tables")
+    views = spark.createDataFrame([(0, 0, 5, '{"id": 123}'), (0, 1, 59, '{"id": 123}'), (1, 0, 60, '{"id": 124}')], "partition int, offset bigint, s int, payload string")
+    views.select("partition", "offset", F.timestamp_seconds("s").alias("ts"), "payload").write.parquet(f"{root}/product_events.parquet")
+    assert _published_windows(spark, outputs.product_window_counts, root, "product-counts", "id") == {(123, 0, 60): 2, (124, 60, 120): 1}
