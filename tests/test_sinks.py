@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from eventflow.plans import documents, persons
+from eventflow.session import workspace
 from eventflow.sinks.commits import read_committed, write_batch, write_uncommitted
 from eventflow.sinks.store import read_store, upsert
 from oracle import assert_same
@@ -54,3 +55,10 @@ def test_save_and_publish_persons(spark, sf001, duck_sf001):
                     "partition", "offset"
              FROM person_commands WHERE name IS NOT NULL AND NOT regexp_full_match(name, '\\s*')"""
     assert_same(persons.save_and_publish_persons(spark, sf001), duck_sf001, sql)
+
+
+def test_persons_of_a_table_in_several_files(spark):
+    root = workspace(spark, "tables")
+    commands = spark.createDataFrame([(0, i, f"Name {i}" if i % 4 else " ") for i in range(12)], "partition int, offset bigint, name string")
+    commands.repartition(3).write.parquet(f"{root}/person_commands.parquet")
+    assert sorted(r.offset for r in persons.save_and_publish_persons(spark, root).collect()) == [i for i in range(12) if i % 4]
