@@ -1,7 +1,7 @@
 """The inventory fold as a stateful stream.
 
 Updates apply in (partition, offset) order, whatever the order in which
-partitions arrive.  So the state is kept per product code and partition: what the
+partitions arrive.  So the state says for each product code and partition what the
 partition's updates do to any count (replace it, or add to it), the amount, and
 the last applied offset.  A partition delivers in offset order, so an update at or
 below that offset is a copy and is skipped.  Readers combine a product's
@@ -25,45 +25,62 @@ from eventflow.streaming.runner import run_available
 
 OUTPUT_SCHEMA = ("kind string, product_code string, partition int, sets boolean, value bigint, offset bigint, "
                  "action string, delta int, reason string")
-# ``counted``: whether any update was valid.
-STATE_SCHEMA = "sets boolean, value long, last_offset long, counted boolean"
-
-
-def effects(sets: bool, value: int, resets: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What a partition's updates do to a count, right after each of the given ones: whether they
-    replace it, and the amount they then set or add. Before them it was ``sets`` and ``value``."""
-    segment = np.cumsum(resets)
+# One entry for each product.  ``counted``: whether any update was valid.
+STATE_SCHEMA = "codes array<string>, sets array<boolean>, amounts array<long>, last_offsets array<long>, counted array<boolean>"
+# Products are folded in so many groups at once.  A checkpoint keeps to the number that it was started with.
+PRODUCT_GROUPS = 256
+
+
+def effects(products: np.ndarray, sets: np.ndarray, values: np.ndarray, resets: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What a partition's updates do to the count of their product, right after each of the given ones: whether they
+    replace it, and the amount they then set or add.  The updates are sorted by product; ``sets`` and
+    ``values`` say what it was for each one's product before them."""
+    first = np.append(True, products[1:] != products[:-1])
+    segment = np.cumsum(resets | first)
     running = pd.Series(amounts).groupby(segment).cumsum().to_numpy()
-    return sets | (segment > 0), np.where(segment == 0, value + running, running).astype("int64")
+    replaced = pd.Series(resets).groupby(np.cumsum(first)).cummax().to_numpy()
+    return sets | replaced, np.where(replaced, running, values + running).astype("int64")
 
 
 def _fold(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    code, partition = key
-    sets, value, last, counted = state.get if state.exists else (False, 0, -1, False)
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("offset").drop_duplicates("offset")
-    rows = rows[rows["offset"] > last]
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(["product_code", "offset"]).drop_duplicates(["product_code", "offset"])
+    codes, *saved = state.get if state.exists else ([], [], [], [], [])
+    known = pd.Index(codes, dtype=object)
+    new = pd.Index(rows["product_code"].unique(), dtype=object).difference(known, sort=False)
+    sets, values, last, counted = (np.array([*old, *[unseen] * len(new)], dtype=kind) for old, unseen, kind in
+                                   zip(saved, (False, 0, -1, False), ("bool", "int64", "int64", "bool"), strict=True))
+    known = known.append(new)
+    rows["place"] = known.get_indexer(rows["product_code"])
+    rows = rows[rows["offset"].to_numpy() > last[rows["place"]]]
     if rows.empty:
         return
     out = [rows[rows["reason"].notna()].assign(kind="reject")]
     good = rows[rows["reason"].isna()]
     if not good.empty:
-        delta = good["delta"].to_numpy(dtype="int64")
-        after = effects(sets, value, (good["action"] == REPLACE).to_numpy(), np.where(good["action"] == DECREMENT, -delta, delta))
-        out.append(good.assign(kind="change", sets=after[0], value=after[1]))
-        sets, value = bool(after[0][-1]), int(after[1][-1])
-        out.append(pd.DataFrame({"kind": ["effect"], "sets": [sets], "value": [value]}))
-    state.update((sets, value, int(rows["offset"].iloc[-1]), counted or not good.empty))
-    yield pd.concat([x for x in out if not x.empty], ignore_index=True).assign(product_code=code, partition=partition).reindex(
+        place, delta = good["place"].to_numpy(), good["delta"].to_numpy(dtype="int64")
+        after = effects(place, sets[place], values[place], (good["action"] == REPLACE).to_numpy(), np.where(good["action"] == DECREMENT, -delta, delta))
+        good = good.assign(kind="change", sets=after[0], value=after[1])
+        latest = good.drop_duplicates("place", keep="last")
+        sets[latest["place"]], values[latest["place"]], counted[latest["place"]] = latest["sets"], latest["value"], True
+        out += [good, latest[["product_code", "sets", "value"]].assign(kind="effect")]
+    ends = rows.drop_duplicates("place", keep="last")
+    last[ends["place"]] = ends["offset"]
+    state.update((known.tolist(), sets.tolist(), values.tolist(), last.tolist(), counted.tolist()))
+    yield pd.concat([x for x in out if not x.empty], ignore_index=True).assign(partition=key[1]).reindex(
         columns=["kind", "product_code", "partition", "sets", "value", "offset", "action", "delta", "reason"])
 
 
 def inventory_fold_stream(updates: DataFrame) -> DataFrame:
     """Per micro-batch of an update stream: the effect of each product and partition that changed
     (``kind='effect'``), the effect right after each valid update (``kind='change'``) and
-    quarantined updates (``kind='reject'``)."""
+    quarantined updates (``kind='reject'``).
+
+    Most products have few updates in a micro-batch, so a call of the fold takes a group of products.
+    """
+    group = F.pmod(F.xxhash64("product_code"), F.lit(PRODUCT_GROUPS)).alias("product_group")
     checked = (updates.where(F.col("product_code").isNotNull())
-               .select("product_code", "partition", "offset", "action", "delta", update_error().alias("reason")))
-    return checked.groupBy("product_code", "partition").applyInPandasWithState(
+               .select(group, "product_code", "partition", "offset", "action", "delta", update_error().alias("reason")))
+    return checked.groupBy("product_group", "partition").applyInPandasWithState(
         _fold, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
@@ -124,7 +141,8 @@ def saved_counts(spark: SparkSession, checkpoint: str, requested: DataFrame) ->
     No output of the stream is needed.  A product that never had a valid update isn't found.
     """
     wanted = requested.select("product_code").where("product_code is not null").distinct()
-    saved = spark.read.format("statestore").load(checkpoint)
-    state = saved.select("key.product_code", "key.partition", "value.groupState.*").where("counted").join(wanted, "product_code", "left_semi")
-    return (wanted.join(_final(state.select("product_code", "partition", "sets", "value")), "product_code", "left")
+    saved = spark.read.format("statestore").load(checkpoint).select("key.partition", "value.groupState.*")
+    products = saved.select("partition", F.inline(F.arrays_zip("codes", "sets", "amounts", "counted")).alias("product_code", "sets", "value", "counted"))
+    state = products.where("counted").drop("counted").join(wanted, "product_code", "left_semi")
+    return (wanted.join(_final(state), "product_code", "left")
             .select("product_code", F.col("count").isNotNull().alias("found"), "count"))
