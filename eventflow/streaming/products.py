@@ -62,6 +62,7 @@ def run_product_count_stream(spark: SparkSession, events: DataFrame, *, root: st
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
+        delta = None
         try:
             prev = last_committed(spark, root, before=batch_id)
             records = batch.select(F.col("partition").cast("int").alias("partition"),
@@ -69,7 +70,8 @@ def run_product_count_stream(spark: SparkSession, events: DataFrame, *, root: st
             marks = previous("marks", prev, marks_schema(records.schema))
             views = distinct_records(tracked(
                 fresh(records, marks).select("partition", "offset", int_id("payload").alias("id")), ids))
-            delta = views.groupBy("id").agg(F.count(F.lit(1)).alias("_views"))
+            # Read more than once, while payloads are slow to parse.
+            delta = views.groupBy("id").agg(F.count(F.lit(1)).alias("_views")).persist()
 
             stored = lookup(spark, _store(root), delta, keys=["id"], schema=COUNTS, buckets=buckets)
             base = F.coalesce(F.when(F.col("batch") == batch_id, F.col("before")).otherwise(F.col("count")),
@@ -89,6 +91,8 @@ def run_product_count_stream(spark: SparkSession, events: DataFrame, *, root: st
             write_batch({"top": top, "changed": changed.select("id", "count"), "marks": new_marks},
                         root, batch_id)
         finally:
+            if delta is not None:
+                delta.unpersist()
             batch.unpersist()
 
     run_available(events, checkpoint=checkpoint, foreach_batch=step)
