@@ -33,6 +33,8 @@ from eventflow.llm.tables import stored
 
 #: Text of a block; each document counts as DOCUMENT_BYTES more, so that empty ones fill a block too.
 BLOCK_BYTES, DOCUMENT_BYTES = 1 << 24, 64
+#: Places are written once and shuffled twice, so they are compressed more thoroughly than by default.
+PLACES_LEVEL = 9
 DISCOUNT = 2.5
 #: Each example is scored by models of the other parts.
 PARTS = 3
@@ -65,7 +67,7 @@ def _block(number: int, doc_ids: list[pa.Array], found: list[np.ndarray]) -> pa.
     places = np.sort(np.repeat(np.arange(len(sizes)), sizes) << 32 | rank[places]).astype("<u4")
     steps = np.diff(places, prepend=np.zeros(1, "<u4")).view(np.uint8).reshape(-1, 4).T.tobytes()
     columns = [pa.array([TaskContext.get().partitionId() << 32 | number]), _one_list(pa.concat_arrays(doc_ids)), _one_list(pa.array(sizes)),
-               _one_list(pa.array(words[order].view(np.int64))), pa.array([pa.compress(steps, "zstd", asbytes=True)], pa.binary())]
+               _one_list(pa.array(words[order].view(np.int64))), pa.array([pa.Codec("zstd", PLACES_LEVEL).compress(steps, asbytes=True)], pa.binary())]
     return pa.RecordBatch.from_arrays(columns, names=["block", "doc_ids", "sizes", "words", "places"])
 
 
@@ -106,6 +108,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["word", *(f"kind{k}" for k in range(KINDS))])
 
 
+def _asked(blocks: DataFrame) -> DataFrame:
+    """(block, word, at): a row for each word of each block, with its place.
+
+    In this order, shuffled rows compress better, since the zeros of ``at`` meet the equal start of the next row.
+    """
+    # A mere change of order would be optimized away.
+    return blocks.select("block", F.posexplode("words").alias("at", "word")).select("block", "word", F.col("at").cast("long").alias("at"))
+
+
 def _log_ratios(counts: DataFrame) -> DataFrame:
     """(word, ratio0, ratio1, ...): log P(word | toxic) - log P(word | ordinary), less that of an unseen word.
 
@@ -195,7 +206,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     counts = (blocks.join(examples.groupBy("block").agg(F.collect_list("label").alias("labels")).hint("merge"), "block").select("sizes", "places", "words", "labels")
               .mapInArrow(_count, ", ".join(["word long", *(f"kind{k} int" for k in range(KINDS))])))
     counts = stored(counts.groupBy("word").agg(*(F.sum(f"kind{k}").alias(f"kind{k}") for k in range(KINDS))), "word-counts")
-    known = (blocks.select("block", F.posexplode("words").alias("at", "word")).join(_log_ratios(counts).hint("merge"), "word")
+    known = (_asked(blocks).join(_log_ratios(counts).hint("merge"), "word")
              .groupBy("block").agg(F.collect_list(F.struct("at", *(f"ratio{i}" for i in range(PARTS + 1)))).alias("known")))
 
     share = min(1.0, MOST_FITTED / sum(classes.values()))

@@ -19,7 +19,7 @@ from eventflow.llm.mixing import mixed_documents, mixed_rows
 from eventflow.llm.secret_scan import find_secrets, secrets
 from eventflow.llm.shingles import word_hashes
 from eventflow.llm.surrogates import permuted, replace_entities, surrogate, with_surrogates
-from eventflow.llm.toxicity import toxicity_scores
+from eventflow.llm.toxicity import _asked, toxicity_scores
 
 
 def test_sources_come_near_their_targets(spark, empty, odd_rows):
@@ -55,6 +55,14 @@ def test_mixed_rows_need_no_id_of_their_own(spark):
     assert taken == Counter(rows)
 
 
+def test_words_are_shuffled_with_their_place_last(spark):
+    asked = _asked(spark.createDataFrame([(7, [30, 10])], "block long, words array<long>"))
+    assert sorted(asked.collect()) == [(7, 10, 1), (7, 30, 0)]
+    ratios = spark.createDataFrame([(10, 0.5)], "word long, ratio float").hint("merge")
+    plan = asked.join(ratios, "word")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(word[^\n]*\n[^\n]*Project \[block#\d+L?, word#\d+L?, cast\(at", plan), plan
+
+
 def test_toxic_words_are_learnt(spark, empty):
     rng = random.Random(5)
     plain, bad = [f"plain{i}" for i in range(300)], ["vileword", "nastyword", "foulword"]
