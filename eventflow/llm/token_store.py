@@ -41,17 +41,35 @@ STORE = ("part long, block long, n_tokens long, doc_ids array<long>, symbol_star
          "base long, rules binary, lengths binary, symbols binary, wide boolean")
 
 
+def _in_order(pairs: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs, all smaller than ``below``, in ascending order, and the place of each. Overwrites ``pairs``."""
+    bits = len(pairs).bit_length()
+    if below.bit_length() + bits > 63:
+        places = np.argsort(pairs, kind="stable")
+        return pairs[places], places
+    pairs <<= bits
+    pairs |= np.arange(len(pairs))
+    pairs.sort()
+    places = (pairs & ((1 << bits) - 1)).astype(np.int32)
+    pairs >>= bits
+    return pairs, places
+
+
 def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
     """(symbols, rules): new symbol ``base + i`` stands for the two symbols ``rules[i]``."""
-    symbols, rules = ids.astype(np.int64), np.zeros((0, 2), np.int64)
+    symbols, rules, span = ids.astype(np.int64), np.zeros((0, 2), np.int64), base + MOST_RULES
     for _ in range(ROUNDS):
         if len(symbols) < 2:
             break
-        pairs = symbols[:-1] << 32 | symbols[1:]
+        pairs = symbols[:-1] * span
+        pairs += symbols[1:]
         # Every document ends with the end id, so no symbol spans two; texts may have that id too.
-        pairs[(symbols[:-1] == END_ID) | (symbols[1:] == END_ID)] = -1
-        ordered = np.sort(pairs)
-        firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
+        ends = symbols == END_ID
+        pairs[ends[:-1] | ends[1:]] = -1
+        ordered, places = _in_order(pairs, span * span)
+        firsts = np.flatnonzero(ordered[1:] != ordered[:-1]) + 1
+        if ordered[0] >= 0:
+            firsts = np.append(0, firsts)
         uses = np.diff(firsts, append=len(ordered))
         frequent = np.flatnonzero(uses >= FEWEST_USES)
         if len(frequent) > MOST_RULES - len(rules):
@@ -59,18 +77,21 @@ def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
         chosen = ordered[firsts[frequent]]
         if not len(chosen):
             break
-        rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        matches = chosen[rule] == pairs
+        # The new symbol that begins at each place, or 0.
+        new = np.zeros(len(firsts), np.int32)
+        new[frequent] = base + len(rules) + np.arange(len(chosen))
+        begins = np.zeros(len(pairs), np.int32)
+        begins[places[firsts[0]:]] = np.repeat(new, uses)
+        here = np.flatnonzero(begins)
         # Of overlapping matches in a row, every other one is replaced.
-        begins = matches.copy()
-        begins[1:] &= ~matches[:-1]
-        at = np.arange(len(matches))
-        matches &= (at - np.maximum.accumulate(np.where(begins, at, 0))) % 2 == 0
-        here = np.flatnonzero(matches)
-        symbols[here] = base + len(rules) + rule[here]
-        symbols = np.delete(symbols, here + 1)
-        rules = np.concatenate([rules, np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1)])
-        if len(here) < LEAST_SAVED * len(at):
+        at = np.arange(len(here))
+        here = here[(at - np.maximum.accumulate(np.where(np.diff(here, prepend=-2) > 1, at, 0))) % 2 == 0]
+        symbols[here] = begins[here]
+        kept = np.ones(len(symbols), bool)
+        kept[here + 1] = False
+        symbols = symbols[kept]
+        rules = np.concatenate([rules, np.stack(np.divmod(chosen, span), axis=1)])
+        if len(here) < LEAST_SAVED * len(pairs):
             break
     return symbols, rules
 
@@ -97,6 +118,15 @@ def expand(symbols: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
     return symbols
 
 
+def expand_block(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, base: int) -> np.ndarray:
+    """The ids that all symbols of a block stand for, expanding each new symbol once."""
+    known = np.append(np.arange(base), expand(np.arange(base, base + len(rules)), rules, base)).astype(ID)
+    sizes = np.append(np.ones(base, np.int64), lengths)
+    starts, sizes = (np.cumsum(sizes) - sizes)[symbols], sizes[symbols]
+    ends = np.cumsum(sizes)
+    return known[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 def ids_between(block: dict, document: int, start: int, end: int) -> np.ndarray:
     """Ids ``start`` to ``end`` of one document of a block, expanding only the symbols that hold them."""
     base = block["base"]
@@ -168,7 +198,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in batch.to_pylist():
             rules = np.frombuffer(block["rules"], ID).astype(np.int64).reshape(-1, 2)
-            ids = expand(_symbols(block), rules, block["base"]).astype(ID)
+            ids = expand_block(_symbols(block), rules, np.frombuffer(block["lengths"], ID).astype(np.int64), block["base"])
             starts = np.array(block["token_starts"])
             raw, cuts = ids.tobytes(), (starts * ID.itemsize).tolist()
             yield pa.RecordBatch.from_arrays([

@@ -7,66 +7,55 @@ once and looked up afterwards.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Words whose ids a Python worker keeps; it encodes further ones whenever they come.
 MOST_WORDS = 600_000
-#: Texts encoded together, and the characters after which a group of texts ends.
-TEXTS, CHARACTERS = 512, 2_000_000
 
 END_ID = 1
 ID = np.dtype("<u4")
 END = np.array([END_ID], ID).tobytes()
 # Lower-case letters, then at most one mark: the letters are one run, and so is the mark.
 PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([.,]?)")
+# The vocabulary spells letters beyond a-z as one character for each of their bytes.
+SPELLING = str.maketrans({c: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))})
 
 
-def _ids(tokenizer: Tokenizer, words: set[bytes]) -> dict[bytes, bytes]:
-    words = list(words)
-    found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-    return {w: array("I", e.ids).tobytes() for w, e in zip(words, found, strict=True)}
-
-
-class WordIds:
-    """Encodes texts into little-endian unsigned 32-bit ids, word by word."""
+class WordIds(dict[bytes, bytes]):
+    """The little-endian unsigned 32-bit ids of words, each encoded when it is first asked for."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        # For plain words there is nothing to normalize or to split.
-        settings = json.loads(self.tokenizer.to_str()) | {"normalizer": None, "added_tokens": []}
-        settings["pre_tokenizer"] = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-        self.letters = Tokenizer.from_str(json.dumps(settings))
-        self.known: dict[bytes, bytes] = {b"": b""}
-
-    def _learn(self, words: set[bytes]) -> None:
-        plain = [m for w in words if (m := PLAIN.fullmatch(w))]
-        # Most letters were met before with another mark or none.
-        self.known |= _ids(self.letters, set().union(*(m.groups() for m in plain)).difference(self.known))
-        self.known.update((m[0], self.known[m[1]] + self.known[m[2]]) for m in plain)
-        self.known.update(_ids(self.tokenizer, words.difference(self.known)))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each whole text; null counts as empty."""
-        raw = [(text or "").encode() for text in texts]
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        plain = PLAIN.fullmatch(word)
+        if plain and plain[2]:
+            # Most letters were met before with another mark or none.
+            ids = self[plain[1]] + self[plain[2]]
+        elif plain:
+            # There is nothing to normalize or to split.
+            ids = array("I", [t.id for t in self.model.tokenize(word.decode().translate(SPELLING))]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        if len(self) < MOST_WORDS:
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a whole text; null counts as empty."""
+        raw = (text or "").encode()
         # The vocabulary is lower-case; only the names of special tokens, as in <|name|>, keep their case.
-        words = [(text if b"<|" in text else text.lower()).split() for text in raw]
-        used = set().union(*words)
-        self._learn(used.difference(self.known))
-        ids = self.known.__getitem__
-        found = [b"".join(map(ids, own)) for own in words]
-        while len(self.known) > MOST_WORDS:
-            self.known.popitem()  # the latest
-        return found
+        return b"".join(map(self.__getitem__, (raw if b"<|" in raw else raw.lower()).split()))
 
 
 @lru_cache(maxsize=1)
@@ -76,11 +65,6 @@ def word_ids(path: str) -> WordIds:
 
 
 def encoded(path: str, texts: Iterable[str | None]) -> Iterator[bytes]:
-    """The ids of each text followed by the end id, encoding a bounded group of texts at a time."""
-    encoder, texts = word_ids(path), iter(texts)
-    while group := list(islice(texts, TEXTS)):
-        while group:
-            sizes = np.cumsum([len(t or "") for t in group])
-            n = max(1, int(np.searchsorted(sizes, CHARACTERS)))
-            yield from (ids + END for ids in encoder.encode(group[:n]))
-            group = group[n:]
+    """The ids of each text followed by the end id."""
+    encoder = word_ids(path)
+    return (encoder.encode(text) + END for text in texts)

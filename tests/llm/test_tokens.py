@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from eventflow.llm.attribution import section_tokens
 from eventflow.llm.packing import packed_sequences
-from eventflow.llm.token_store import compress, expand, ids_between, read_token_store, write_token_store
+from eventflow.llm.token_store import compress, expand, expand_block, expansion_lengths, ids_between, read_token_store, write_token_store
+from eventflow.llm.tokens import encoded as encoded_words
 from eventflow.session import workspace
 
 
@@ -68,6 +69,22 @@ def test_compression_round_trip():
     assert len(symbols) == 1000 and len(rules)
 
 
+def test_large_and_small_vocabularies_compress_alike():
+    ids = np.random.default_rng(2).integers(2, 9, 50_000)
+    for base in (100, 1 << 28):
+        symbols, rules = compress(ids, base)
+        assert expand(symbols, rules, base).tolist() == ids.tolist() and len(symbols) < 25_000
+    symbols, rules = compress(ids, 100)
+    assert expand_block(symbols, rules, expansion_lengths(rules, 100), 100).tolist() == ids.tolist()
+
+
+def test_single_words_have_the_ids_of_the_whole_text(vocabulary):
+    words = ["straße", "ÿß", "é.", "naïve,", "a÷b", "ÀÉ", "don't", "x,.", ".", "e\u0301", "<|endoftext|>", "<|EndOfText|>", "日本", "7up"]
+    texts = [*words, " ".join(words), None]
+    whole = Tokenizer.from_file(vocabulary).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded_words(vocabulary, texts)] == [[*e.ids, 1] for e in whole]
+
+
 def test_line_tokens_add_up(docs, texts, bytes_vocabulary, empty, odd_rows):
     tokenizer = Tokenizer.from_file(bytes_vocabulary)
     total = {r.doc_id: r.n for r in section_tokens(docs, bytes_vocabulary).groupBy("doc_id").agg(F.sum("n_tokens").alias("n")).collect()}
