@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.tables import discard, stored
+from eventflow.llm.tables import discard, shuffles_removed, stored
 from eventflow.session import workspace
 
 #: Text of a block in bytes; each document counts as DOCUMENT_BYTES more.
@@ -177,19 +177,21 @@ def frequent_phrases(docs: DataFrame, least: int = 30) -> tuple[DataFrame, list[
     spark, path = docs.sparkSession, workspace(docs.sparkSession, "phrase-blocks")
 
     def written(blocks: DataFrame, words: int) -> DataFrame:
-        blocks.write.parquet(f"{path}/{words}")
+        # Numbers that ascend or are small take half the room of Spark's default compression.
+        blocks.write.option("compression", "zstd").parquet(f"{path}/{words}")
         return spark.read.schema(blocks.schema).parquet(f"{path}/{words}")
 
-    blocks = written(texts.mapInArrow(_word_blocks, WORDS), 1)
-    totals = stored(blocks.where("key is not null").groupBy("lang").agg(F.sum("own").alias("words")), "words")
-    frequent = _frequent(blocks, ["lang", "word"], least)
-    none = F.array().cast("array<bigint>")
-    found = [frequent.where("key = phrase").select("phrase", "lang", F.col("word").alias("text"), "n", F.col("word").alias("last"), none.alias("heads"), none.alias("tails"))]
-    for words in range(2, MOST_WORDS + 1):
-        blocks = written(_next_blocks(blocks, frequent), words)
-        discard(spark, f"{path}/{words - 1}")
-        frequent = _frequent(blocks, ["first", "second"], least)
-        found.append(stored(_with_parts(frequent.where("key = phrase").select("phrase", "first", "second", "n"), found[-1]), "phrases"))
+    with shuffles_removed(spark):
+        blocks = written(texts.mapInArrow(_word_blocks, WORDS), 1)
+        totals = stored(blocks.where("key is not null").groupBy("lang").agg(F.sum("own").alias("words")), "words")
+        frequent = _frequent(blocks, ["lang", "word"], least)
+        none = F.array().cast("array<bigint>")
+        found = [frequent.where("key = phrase").select("phrase", "lang", F.col("word").alias("text"), "n", F.col("word").alias("last"), none.alias("heads"), none.alias("tails"))]
+        for words in range(2, MOST_WORDS + 1):
+            blocks = written(_next_blocks(blocks, frequent), words)
+            discard(spark, f"{path}/{words - 1}")
+            frequent = _frequent(blocks, ["first", "second"], least)
+            found.append(stored(_with_parts(frequent.where("key = phrase").select("phrase", "first", "second", "n"), found[-1]), "phrases"))
     return totals, found
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
 
-from eventflow.llm.phrases import collocations
+from eventflow.llm.phrases import collocations, frequent_phrases
 
 
 def expected(rows, least, most, percent):
@@ -52,3 +53,16 @@ def test_phrases_equal_counts_of_all_sequences(spark, seed, parts):
 def test_no_phrases(docs, empty):
     assert collocations(empty).count() == 0
     assert collocations(docs.limit(3)).columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
+
+
+def test_finished_steps_leave_no_shuffle_files(spark, docs):
+    def files() -> set[str]:
+        paths = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {p for p in paths.split("\n") if "/shuffle_" in p}
+
+    before = files()
+    frequent_phrases(docs, least=4)
+    end = time.monotonic() + 10
+    while files() - before and time.monotonic() < end:  # they are removed in the background
+        time.sleep(0.1)
+    assert not files() - before
