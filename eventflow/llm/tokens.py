@@ -23,10 +23,11 @@ MOST_WORDS = 600_000
 END_ID = 1
 ID = np.dtype("<u4")
 END = np.array([END_ID], ID).tobytes()
-# Lower-case letters, then at most one mark: the letters are one run, and so is the mark.
-PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([.,]?)")
-# The vocabulary spells letters beyond a-z as one character for each of their bytes.
-SPELLING = str.maketrans({c: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))})
+# Letters, then marks other than the apostrophe: the letters are one run, and so are the marks.
+PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)")
+# The vocabulary spells letters beyond a-z as one character for each of their bytes. With an entry for every
+# character of plain words, none has to be looked up in vain.
+SPELLING = [ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0] if c >= "\xc0" else c for c in map(chr, range(256))]
 
 
 class WordIds(dict[bytes, bytes]):
@@ -39,14 +40,17 @@ class WordIds(dict[bytes, bytes]):
 
     def __missing__(self, word: bytes) -> bytes:
         plain = PLAIN.fullmatch(word)
-        if plain and plain[2]:
-            # Most letters were met before with another mark or none.
+        if not plain:
+            ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        elif plain[2]:
+            # Most letters were met before with other marks or none.
             ids = self[plain[1]] + self[plain[2]]
-        elif plain:
-            # There is nothing to normalize or to split.
-            ids = array("I", [t.id for t in self.model.tokenize(word.decode().translate(SPELLING))]).tobytes()
         else:
-            ids = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+            # There is nothing to split, and only case to normalize.
+            letters = word.decode()
+            if not letters.isascii():
+                letters = letters.lower().translate(SPELLING)
+            ids = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
         if len(self) < MOST_WORDS:
             self[word] = ids
         return ids
